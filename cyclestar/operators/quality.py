@@ -163,7 +163,7 @@ def null_profile(df: DataFrame, table_name: str) -> DataFrame:
     pairs = df.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("v"))
         for c in cols])).alias("p")).select("p.*").where(F.col("v").isNotNull())
-    distinct = pairs.groupBy("column_name", "v").agg().groupBy("column_name").agg(
+    distinct = pairs.distinct().groupBy("column_name").agg(
         F.count(F.lit(1)).alias("distinct_count"))
     return (per_col.join(distinct, "column_name", "left")
             .select(F.lit(table_name).alias("table_name"), "column_name", "rows",
