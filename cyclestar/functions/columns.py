@@ -47,7 +47,7 @@ def parse_date(text: ColumnOrName, pattern: str = "yyyy-MM-dd") -> Column:
     be exactly four, two and two digits and a real calendar day.
     """
     text = _col(text)
-    parsed = F.try_to_date(text.cast("string"), F.lit(pattern))
+    parsed = F.try_to_date(text.cast("string"), pattern)
     if pattern == "yyyy-MM-dd":
         return F.when(text.cast("string").rlike(DATE_TEXT), parsed)
     return parsed
