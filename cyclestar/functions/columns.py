@@ -16,11 +16,13 @@ ColumnOrName = Column | str
 EARTH_RADIUS_KM = 6371.0
 
 # Text patterns a landing field must match to be a valid value of its type.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
-DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?$"
-MONEY_TEXT = r"^[+-]?([0-9]{1,8}(\.[0-9]{0,2})?|\.[0-9]{1,2})$"
-FLOAT_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# They end in \z (the very end of the text): Java's $ also matches before a
+# final line break, which would let "12.50\r" pass as a number.
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
+DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?\z"
+MONEY_TEXT = r"^[+-]?([0-9]{1,8}(\.[0-9]{0,2})?|\.[0-9]{1,2})\z"
+FLOAT_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def _col(c: ColumnOrName) -> Column:

@@ -8,7 +8,7 @@ lines and never bring a file to the driver.
 * :func:`read_entity` parses like a CSV reader: commas outside double quotes
   split fields, quotes are removed and a doubled quote reads as one; a field
   that is not a valid value of its column's type becomes null.
-* :func:`strict_violations` applies the rules of a constrained relational
+* :func:`strict_read_violations` applies the rules of a constrained relational
   table: a line splits on every comma, quotes are ordinary characters, and
   every field must be a valid value.
 """
@@ -32,11 +32,11 @@ _CSV_OPTIONS = {"mode": "PERMISSIVE", "quote": '"', "escape": '"',
                 "nullValue": "", "emptyValue": ""}
 
 # Strict text forms of the constrained tables' types.
-STRICT_DIGITS = r"^[0-9]+$"
-STRICT_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?$"
+STRICT_DIGITS = r"^[0-9]+\z"
+STRICT_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?\z"
 STRICT_BOOLEANS = ("true", "false", "t", "f", "yes", "no", "1", "0")
-STRICT_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-STRICT_FLOAT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$|^(?i)nan$"
+STRICT_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+STRICT_FLOAT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z|^(?i)nan\z"
 
 
 def entity_of(file: Column | str = "file") -> Column:
