@@ -49,7 +49,7 @@ def _rename(spark: SparkSession, src: str, dst: str) -> None:
         raise OSError(f"could not rename {src} to {dst}")
 
 
-def _delete_own(spark: SparkSession, path: str) -> None:
+def delete_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder this process created during the current call."""
     fs, p = _fs_path(spark, path)
     if fs.exists(p):
@@ -112,7 +112,7 @@ def write_path_evolve(df: DataFrame, path: str, fmt: str = "parquet") -> T.Struc
     try:
         rows.write.format(fmt).mode("errorifexists").save(staging)
     except Exception:
-        _delete_own(spark, staging)
+        delete_own_folder(spark, staging)
         raise
     had_old = path_exists(spark, path)
     if had_old:
@@ -124,7 +124,7 @@ def write_path_evolve(df: DataFrame, path: str, fmt: str = "parquet") -> T.Struc
             _rename(spark, retired, path)
         raise
     if had_old:
-        _delete_own(spark, retired)
+        delete_own_folder(spark, retired)
     return schema
 
 
