@@ -100,11 +100,9 @@ WRITE_PATH_EVOLVE_SQL = "SELECT station_id, NULL::VARCHAR AS name, latitude, lon
 # ---------------------------------------------------------------- pipelines
 
 def ingest_landing_to_bronze_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land all landing files as four bronze path tables (run twice: same tables)."""
+    """Land all landing files as four bronze path tables; returns per-entity counts."""
     lines = Inputs(spark, data_dir).raw("landing_lines")
-    layout = fresh_layout(spark, "ingest")
-    pipelines.ingest_landing_to_bronze(lines, layout)
-    return pipelines.ingest_landing_to_bronze(lines, layout)
+    return pipelines.ingest_landing_to_bronze(lines, fresh_layout(spark, "ingest"))
 
 
 def _any_null(entity: str) -> str:
@@ -117,12 +115,10 @@ INGEST_LANDING_TO_BRONZE_SQL = " UNION ALL ".join(
 
 
 def clean_bronze_to_silver_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean the four source tables (as bronze) into silver tables; run twice."""
+    """Clean the four source tables (as bronze) into silver tables; returns counts."""
     src = Inputs(spark, data_dir)
     bronze = {e: src.raw(e) for e in pipelines.ENTITIES}
-    layout = fresh_layout(spark, "clean")
-    pipelines.clean_bronze_to_silver(bronze, layout)
-    return pipelines.clean_bronze_to_silver(bronze, layout)
+    return pipelines.clean_bronze_to_silver(bronze, fresh_layout(spark, "clean"))
 
 
 CLEAN_BRONZE_TO_SILVER_SQL = f"""WITH {SILVER_RIDERS}, {SILVER_PAYMENTS}, {SILVER_STATIONS},
@@ -135,12 +131,11 @@ UNION ALL SELECT 'trips', (SELECT count(*) FROM trips), (SELECT count(*) FROM si
 
 
 def publish_gold_job(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Clean the source tables to silver, then build and publish gold twice."""
+    """Clean the source tables to silver, then build and publish gold; returns counts."""
     src = Inputs(spark, data_dir)
     layout = fresh_layout(spark, "gold")
     pipelines.clean_bronze_to_silver({e: src.raw(e) for e in pipelines.ENTITIES}, layout)
     silver = pipelines.read_silver(spark, layout)
-    pipelines.publish_gold(silver, src.raw("holidays"), layout, as_of)
     return pipelines.publish_gold(silver, src.raw("holidays"), layout, as_of)
 
 
@@ -158,12 +153,10 @@ UNION ALL SELECT 'fact_trips', (SELECT count(*) FROM silver_trips t JOIN silver_
 
 
 def refresh_warehouse_job(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Landing to gold in one call, run twice over the same warehouse."""
+    """Landing to gold in one call; returns layer, table and row count."""
     src = Inputs(spark, data_dir)
-    layout = fresh_layout(spark, "warehouse")
-    lines, holidays = src.raw("landing_lines"), src.raw("holidays")
-    pipelines.refresh_warehouse(lines, holidays, layout, as_of)
-    return pipelines.refresh_warehouse(lines, holidays, layout, as_of)
+    return pipelines.refresh_warehouse(src.raw("landing_lines"), src.raw("holidays"),
+                                       fresh_layout(spark, "warehouse"), as_of)
 
 
 def strict_load_all_or_nothing_job(spark: SparkSession, data_dir: str) -> DataFrame:

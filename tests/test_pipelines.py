@@ -109,3 +109,19 @@ def test_strict_load_publishes_clean_files_and_refuses_bad_ones(spark):
     reasons = {(r.line_no, r.reason) for r in err.value.violations.collect()}
     assert reasons == {(2, "duplicate_key"), (3, "duplicate_key"), (3, "bad_value")}
     assert spark.table(names["trips"]).count() == 1
+
+
+def test_reruns_give_the_same_tables(spark, sf001):
+    src = {e: spark.read.parquet(f"{sf001}/{e}.parquet") for e in pipelines.ENTITIES}
+    lines = spark.read.parquet(f"{sf001}/landing_lines.parquet")
+    holidays = spark.read.parquet(f"{sf001}/holidays.parquet")
+    layout = pj.fresh_layout(spark, "rerun")
+    first = sorted(pipelines.ingest_landing_to_bronze(lines, layout).collect())
+    assert sorted(pipelines.ingest_landing_to_bronze(lines, layout).collect()) == first
+    first = sorted(pipelines.clean_bronze_to_silver(src, layout).collect())
+    assert sorted(pipelines.clean_bronze_to_silver(src, layout).collect()) == first
+    silver = pipelines.read_silver(spark, layout)
+    first = sorted(pipelines.publish_gold(silver, holidays, layout, "2024-02-25").collect())
+    gold = sorted(spark.table(f"{layout.gold}.fact_trips").collect())
+    assert sorted(pipelines.publish_gold(silver, holidays, layout, "2024-02-25").collect()) == first
+    assert sorted(spark.table(f"{layout.gold}.fact_trips").collect()) == gold
