@@ -285,35 +285,52 @@ WHERE (a.start_at < b.start_at OR (a.start_at = b.start_at AND a.trip_id < b.tri
   AND b.start_at < a.ended_at"""
 
 
-def rider_trip_chains(trips: DataFrame, max_gap_minutes: int = 30) -> DataFrame:
+def rider_trip_chains(trips: DataFrame, max_gap_minutes: int = 30,
+                      chunk: str = "hour") -> DataFrame:
     """Runs of a rider's rides where each starts where the last ended, soon after.
 
     A ride continues the chain of the ride before it (by start time, then
     trip id) when it leaves from that ride's end station 0 to
     ``max_gap_minutes`` after that ride ended. Chains of two or more rides.
+
+    A rider's rides are not windowed as one group (a very busy rider would be
+    one task). They are cut into time chunks (``chunk`` of the start time);
+    windows run per (rider, chunk), and a small per-chunk summary, windowed
+    per rider over chunks only, supplies each chunk's previous ride and the
+    number of chains begun before it.
     """
-    w = Window.partitionBy("rider_id").orderBy("start_at", "trip_id")
-    prev_end_station = F.lag("end_station_id").over(w)
-    prev_end = F.lag("ended_at").over(w)
-    gap = F.unix_micros(F.col("start_at").cast("timestamp")) - F.unix_micros(
-        F.col("__prev_end").cast("timestamp"))
-    continues = ((F.col("start_station_id") == F.col("__prev_station"))
+    rides = trips.select("rider_id", "trip_id", "start_at", "ended_at", "start_station_id",
+                         "end_station_id").withColumn("chunk", F.date_trunc(chunk, "start_at"))
+    in_chunk = Window.partitionBy("rider_id", "chunk").orderBy("start_at", "trip_id")
+    order_key = F.struct("start_at", "trip_id")
+    summary = (rides.groupBy("rider_id", "chunk")
+                    .agg(F.max_by(F.struct("end_station_id", "ended_at"), order_key).alias("last")))
+    by_chunk = Window.partitionBy("rider_id").orderBy("chunk")
+    summary = summary.select("rider_id", "chunk",
+                             F.lag("last").over(by_chunk).alias("prev_chunk_last"))
+    gap = (F.unix_micros(F.col("start_at").cast("timestamp"))
+           - F.unix_micros(F.col("prev_end").cast("timestamp")))
+    continues = ((F.col("start_station_id") == F.col("prev_station"))
                  & (gap >= 0) & (gap <= F.lit(max_gap_minutes * 60 * 1_000_000)))
-    marked = (trips.select("rider_id", "trip_id", "start_at", "ended_at", "start_station_id",
-                           "end_station_id")
-                   .withColumn("__prev_station", prev_end_station)
-                   .withColumn("__prev_end", prev_end)
-                   .withColumn("__new", F.when(F.coalesce(continues, F.lit(False)), 0).otherwise(1)))
-    chained = marked.withColumn(
-        "__chain", F.sum("__new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    first = F.struct("start_at", "trip_id")
-    return (chained.groupBy("rider_id", "__chain")
-                   .agg(F.count(F.lit(1)).alias("n_trips"), F.min(first).alias("__first"),
-                        F.max(F.struct("start_at", "trip_id", "ended_at")).alias("__last"))
-                   .where(F.col("n_trips") >= 2)
-                   .select("rider_id", F.col("__first.trip_id").alias("chain_start_trip_id"),
-                           "n_trips", F.col("__first.start_at").alias("chain_start"),
-                           F.col("__last.ended_at").alias("chain_end")))
+    marked = (rides.join(summary, ["rider_id", "chunk"])
+                   .withColumn("prev_station", F.coalesce(
+                       F.lag("end_station_id").over(in_chunk), F.col("prev_chunk_last.end_station_id")))
+                   .withColumn("prev_end", F.coalesce(
+                       F.lag("ended_at").over(in_chunk), F.col("prev_chunk_last.ended_at")))
+                   .withColumn("new", F.when(F.coalesce(continues, F.lit(False)), 0).otherwise(1))
+                   .drop("prev_chunk_last"))
+    starts = marked.groupBy("rider_id", "chunk").agg(F.sum("new").alias("starts"))
+    offsets = starts.select("rider_id", "chunk", F.coalesce(F.sum("starts").over(
+        by_chunk.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("offset"))
+    numbered = (marked.join(offsets, ["rider_id", "chunk"])
+                      .withColumn("chain", F.col("offset") + F.sum("new").over(
+                          in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
+    return (numbered.groupBy("rider_id", "chain")
+                    .agg(F.count(F.lit(1)).alias("n_trips"), F.min(order_key).alias("first"),
+                         F.max_by("ended_at", order_key).alias("chain_end"))
+                    .where(F.col("n_trips") >= 2)
+                    .select("rider_id", F.col("first.trip_id").alias("chain_start_trip_id"),
+                            "n_trips", F.col("first.start_at").alias("chain_start"), "chain_end"))
 
 
 def rider_trip_chains_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,3 +66,12 @@ def test_overlap_pairs_cross_bucket_boundaries(spark):
     got = {(r.trip_id_a, r.trip_id_b): r.overlap_seconds
            for r in c.overlapping_trips_per_rider(df).collect()}
     assert got == {("a", "b"): 300.0, ("a", "c"): 60.0, ("b", "c"): 60.0}
+
+
+@pytest.mark.parametrize("chunk", ["hour", "day", "year"])
+def test_chains_do_not_depend_on_chunking(spark, sf01, chunk):
+    from cyclestar.plans import bikeshare
+    trips = bikeshare.current_trips(spark.read.parquet(f"{sf01}/trips.parquet"))
+    got = sorted(c.rider_trip_chains(trips, chunk=chunk).collect())
+    assert got == sorted(c.rider_trip_chains(trips, chunk="minute").collect())
+    assert len(got) > 0
