@@ -49,9 +49,10 @@ def _drain(writer, checkpoint: str) -> None:
 
 def _batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
     """All rows written by ``foreachBatch`` under ``root/batch_id=N``, with batch_id."""
+    with_batch = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
     if not publish.path_exists(spark, root):
-        return spark.createDataFrame([], schema.add("batch_id", T.LongType()))
-    return spark.read.schema(schema.add("batch_id", T.LongType())).parquet(root)
+        return spark.createDataFrame([], with_batch)
+    return spark.read.schema(with_batch).parquet(root)
 
 
 def _write_batch(df: DataFrame, root: str, batch_id: int) -> None:
