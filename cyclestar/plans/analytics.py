@@ -567,3 +567,42 @@ j AS (SELECT t.rideable_type,
       FROM current_trips t JOIN c s ON s.station_id = t.start_station_id
       JOIN c e ON e.station_id = t.end_station_id)
 SELECT rideable_type, count(*) AS trips, sum(km) AS total_km, avg(km) AS avg_km FROM j GROUP BY 1"""
+
+
+def payment_fact_inflation_by_month(payments: DataFrame, trips: DataFrame) -> DataFrame:
+    """How much the per-trip payment fact overstates revenue, month by month.
+
+    The payment fact at the per-trip grain repeats each payment once per trip
+    of its payer (at least once). Per month of the payment date this reports
+    the true payment count and revenue, the fact's row count and amount total,
+    and their ratio (null when revenue is zero). Counts per payer are joined,
+    not trips, so nothing is fanned out to compute it.
+    """
+    per_rider = trips.groupBy("rider_id").agg(F.count(F.lit(1)).alias("n"))
+    copies = F.greatest(F.coalesce(F.col("n"), F.lit(0)), F.lit(1))
+    joined = payments.join(per_rider, "rider_id", "left")
+    return (joined.groupBy(month_start("date").alias("month_start"))
+                  .agg(F.count(F.lit(1)).alias("payments"),
+                       F.sum("amount").cast(MONEY_SUM).alias("revenue"),
+                       F.sum(copies).cast("bigint").alias("fact_rows"),
+                       F.sum(F.col("amount") * copies).cast(MONEY_SUM).alias("fact_revenue"))
+                  .withColumn("inflation", F.when(F.col("revenue") != 0,
+                                                  (F.col("fact_revenue") / F.col("revenue"))
+                                                  .cast("double"))))
+
+
+def payment_fact_inflation_by_month_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    src = Inputs(spark, data_dir)
+    return payment_fact_inflation_by_month(src.silver("payments"), src.silver("trips"))
+
+
+PAYMENT_FACT_INFLATION_BY_MONTH_SQL = f"""WITH {SILVER_PAYMENTS}, {SILVER_TRIPS},
+per_rider AS (SELECT rider_id, count(*) n FROM silver_trips GROUP BY 1),
+j AS (SELECT p.*, greatest(coalesce(r.n, 0), 1) c FROM silver_payments p
+      LEFT JOIN per_rider r ON r.rider_id = p.rider_id)
+SELECT CAST(date_trunc('month', date) AS DATE) AS month_start, count(*) AS payments,
+       CAST(sum(amount) AS DECIMAL(20,2)) AS revenue, CAST(sum(c) AS BIGINT) AS fact_rows,
+       CAST(sum(amount * c) AS DECIMAL(20,2)) AS fact_revenue,
+       CASE WHEN sum(amount) <> 0 THEN CAST(sum(amount * c) AS DOUBLE) / CAST(sum(amount) AS DOUBLE) END
+         AS inflation
+FROM j GROUP BY 1"""

@@ -27,6 +27,7 @@ CASES = [
     (a.popular_station_pairs_top_k_job, a.POPULAR_STATION_PAIRS_TOP_K_SQL),
     (a.rolling_7day_station_departures_job, a.ROLLING_7DAY_STATION_DEPARTURES_SQL),
     (a.trip_distance_by_type_job, a.TRIP_DISTANCE_BY_TYPE_SQL),
+    (a.payment_fact_inflation_by_month_job, a.PAYMENT_FACT_INFLATION_BY_MONTH_SQL),
 ]
 IDS = [c[0].__name__ for c in CASES]
 
@@ -39,3 +40,16 @@ def test_matches_reference_sql(spark, sf001, job, sql):
 @pytest.mark.parametrize("job,sql", CASES, ids=IDS)
 def test_odd_rows(spark, odd, job, sql):
     assert_same(job(spark, odd), sql, odd)
+
+
+def test_inflation_totals_match_both_fact_grains(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from cyclestar.plans import model_jobs
+    report = a.payment_fact_inflation_by_month_job(spark, sf001)
+    rows, amount = report.agg(F.sum("fact_rows"), F.sum("fact_revenue")).first()
+    fact = model_jobs.fact_payments_trip_grain_job(spark, sf001)
+    assert rows == fact.count()
+    assert amount == fact.agg(F.sum("amount")).first()[0]
+    true_total = model_jobs.fact_payments_payment_grain_job(spark, sf001).agg(F.sum("amount"))
+    assert report.agg(F.sum("revenue")).first()[0] == true_total.first()[0]
