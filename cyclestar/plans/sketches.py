@@ -78,7 +78,8 @@ def _misra_gries(columns: Sequence[str], counters: int):
 
     Keeps at most ``counters`` (plus one batch's worth) candidate counts;
     each estimate undercounts by at most (rows seen) / (counters + 1). A last
-    row with null keys carries the partition's row count.
+    row with null keys carries the partition's row count; an empty partition
+    emits nothing.
     """
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         table = pd.Series(dtype="int64")
@@ -93,6 +94,8 @@ def _misra_gries(columns: Sequence[str], counters: int):
                 cut = table.nlargest(counters + 1).iloc[-1]
                 table = table - cut
                 table = table[table > 0]
+        if seen == 0:
+            return
         out = table.rename("est").reset_index() if not table.empty else pd.DataFrame(
             {c: pd.Series(dtype="object") for c in columns} | {"est": pd.Series(dtype="int64")})
         total = pd.DataFrame({c: [None] for c in columns} | {"est": [0]})

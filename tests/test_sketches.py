@@ -67,3 +67,8 @@ def test_heavy_hitters_bounds(spark, sf01, current, counters):
     if counters == 20_000:
         assert all(pair in got for pair, (n, s) in exact.items() if s >= 0.002)
         assert all(abs(est - exact[p][0]) <= 0.0001 * total for p, est in got.items())
+
+
+def test_heavy_hitters_of_nothing(spark):
+    empty = spark.createDataFrame([], "a string, b string").repartition(4)
+    assert sketches.heavy_hitters(empty, ["a", "b"]).count() == 0
