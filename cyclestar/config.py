@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_AS_OF = "2024-02-25"
 
@@ -44,3 +44,15 @@ def fresh_location(spark: SparkSession, label: str) -> str:
 def fresh_name(prefix: str) -> str:
     """A new catalog identifier (namespace or table) for one run."""
     return f"{prefix}_{uuid.uuid4().hex[:10]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and continue from that copy.
+
+    Used where a plan would otherwise compute the same input several times
+    (a self-join, or a small summary read by two branches): the input is
+    computed once, and a lost executor re-reads the copy instead of
+    recomputing its lineage. Runs a Spark job immediately.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cyclestar.config import DEFAULT_AS_OF
+from cyclestar.config import DEFAULT_AS_OF, materialize
 from cyclestar.functions.columns import (days_since, fiscal_quarter, fiscal_year,
                                          haversine_km, month_start)
 from cyclestar.operators.quality import drop_nulls, first_per_key, order_keys
@@ -68,11 +68,12 @@ FROM current_trips GROUP BY 1, 2"""
 def holiday_vs_business_day_usage(trips: DataFrame, holidays: DataFrame) -> DataFrame:
     """Rides per day for holidays, weekends and business days over the trips' span.
 
-    The span's days are generated from the min and max start dates inside the
-    plan; trips are counted per date before joining the (small) day list.
+    Trips are counted per date once (one row per day, materialised); the
+    span's days are generated from that table's min and max dates, and the
+    counts are joined onto them.
     """
-    per_day = trips.groupBy(F.to_date("start_at").alias("date")).agg(
-        F.count(F.lit(1)).alias("trips"))
+    per_day = materialize(trips.groupBy(F.to_date("start_at").alias("date")).agg(
+        F.count(F.lit(1)).alias("trips")))
     bounds = per_day.agg(F.min("date").alias("lo"), F.max("date").alias("hi"))
     days = calendar.day_span(trips.sparkSession, bounds)
     hol = holidays.select("date", F.lit(True).alias("is_holiday")).dropDuplicates(["date"])

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cyclestar import spec
+from cyclestar.config import materialize
 from cyclestar.functions.text import normalize_name
 from cyclestar.operators import quality
 from cyclestar.operators.shape import preview
@@ -250,8 +251,8 @@ def overlapping_trips_per_rider(trips: DataFrame, bucket_seconds: int = 3600) ->
     pair meets in exactly one bucket, so it is found once, and a busy rider's
     rides are spread over many join keys.
     """
-    valid = trips.where(F.col("ended_at") >= F.col("start_at")).select(
-        "rider_id", "trip_id", "start_at", "ended_at")
+    valid = materialize(trips.where(F.col("ended_at") >= F.col("start_at")).select(
+        "rider_id", "trip_id", "start_at", "ended_at"))
     secs = F.lit(bucket_seconds)
     first_b = F.floor(F.unix_timestamp("start_at") / secs)
     last_b = F.floor(F.unix_timestamp("ended_at") / secs)
@@ -299,8 +300,9 @@ def rider_trip_chains(trips: DataFrame, max_gap_minutes: int = 30,
     per rider over chunks only, supplies each chunk's previous ride and the
     number of chains begun before it.
     """
-    rides = trips.select("rider_id", "trip_id", "start_at", "ended_at", "start_station_id",
-                         "end_station_id").withColumn("chunk", F.date_trunc(chunk, "start_at"))
+    rides = materialize(trips.select("rider_id", "trip_id", "start_at", "ended_at",
+                                     "start_station_id", "end_station_id")
+                             .withColumn("chunk", F.date_trunc(chunk, "start_at")))
     in_chunk = Window.partitionBy("rider_id", "chunk").orderBy("start_at", "trip_id")
     order_key = F.struct("start_at", "trip_id")
     summary = (rides.groupBy("rider_id", "chunk")
@@ -312,7 +314,7 @@ def rider_trip_chains(trips: DataFrame, max_gap_minutes: int = 30,
            - F.unix_micros(F.col("prev_end").cast("timestamp")))
     continues = ((F.col("start_station_id") == F.col("prev_station"))
                  & (gap >= 0) & (gap <= F.lit(max_gap_minutes * 60 * 1_000_000)))
-    marked = (rides.join(summary, ["rider_id", "chunk"])
+    marked = materialize(rides.join(summary, ["rider_id", "chunk"])
                    .withColumn("prev_station", F.coalesce(
                        F.lag("end_station_id").over(in_chunk), F.col("prev_chunk_last.end_station_id")))
                    .withColumn("prev_end", F.coalesce(

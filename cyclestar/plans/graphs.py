@@ -14,7 +14,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cyclestar.config import shared_root
+from cyclestar.config import materialize
 from cyclestar.functions.columns import haversine_km
 from cyclestar.plans.analytics import station_coordinates
 from cyclestar.plans.inputs import Inputs
@@ -33,13 +33,8 @@ def graph_nodes(edges: DataFrame) -> DataFrame:
 
 
 def _cut(df: DataFrame) -> DataFrame:
-    """Materialise a round in the shared checkpoint folder and drop its lineage.
-
-    Each round's plan refers to the previous round twice, so without a cut
-    per round the plan would double every iteration.
-    """
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Materialise a round in the shared checkpoint folder and drop its lineage."""
+    return materialize(df)
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cyclestar.config import materialize
 from cyclestar.plans import bikeshare
 from cyclestar.plans.inputs import Inputs
 from cyclestar.plans.sql_common import CURRENT_TRIPS
@@ -114,10 +115,13 @@ def heavy_hitters(df: DataFrame, columns: Sequence[str], report_share: float = 0
     true count by at most n / (counters + 1) over all n rows. Keys whose
     estimate reaches ``report_share`` * n are returned. With the defaults a
     key with 0.2% of the rows is always returned and one under 0.18% never is.
+    The summaries (at most ``counters`` + 1 rows per partition) are
+    materialised once and read for both the total and the candidates.
     """
     schema = T.StructType([df.schema[c] for c in columns]
                           + [T.StructField("est", T.LongType()), T.StructField("rows", T.LongType())])
-    summaries = df.select(*columns).mapInPandas(_misra_gries(columns, counters), schema)
+    summaries = materialize(
+        df.select(*columns).mapInPandas(_misra_gries(columns, counters), schema))
     keyed = summaries.where(F.col("rows") == 0)
     totals = summaries.where(F.col("rows") > 0).agg(F.sum("rows"))
     n = totals.scalar()
