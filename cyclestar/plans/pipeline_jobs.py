@@ -211,3 +211,41 @@ def _strict_entity_sql(entity: str) -> str:
 
 STRICT_LOAD_ALL_OR_NOTHING_SQL = " UNION ALL ".join(
     _strict_entity_sql(e) for e in pipelines.ENTITIES)
+
+
+def _refresh_sql() -> str:
+    """Reference SQL for the full refresh: parsed landing lines, then silver, then gold counts."""
+    ctes = []
+    for e in pipelines.ENTITIES:
+        cols = ", ".join(spec.SOURCES[e].columns)
+        ctes.append(f"bronze_{e} AS (SELECT {cols} FROM ({read_csv_sql(e)}))")
+    complete = {
+        "riders": "rider_id IS NOT NULL AND first IS NOT NULL AND last IS NOT NULL AND address IS NOT NULL "
+                  "AND birthday IS NOT NULL AND account_start_date IS NOT NULL AND is_member IS NOT NULL",
+        "payments": "payment_id IS NOT NULL AND date IS NOT NULL AND amount IS NOT NULL AND rider_id IS NOT NULL",
+        "stations": "station_id IS NOT NULL AND name IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL "
+                    "AND lower(CAST(latitude AS VARCHAR)) <> 'nan' AND lower(CAST(longitude AS VARCHAR)) <> 'nan'",
+        "trips": " AND ".join(f"{c} IS NOT NULL" for c in spec.TRIPS.columns),
+    }
+    for e in pipelines.ENTITIES:
+        ctes.append(f"silver_{e} AS (SELECT DISTINCT * FROM bronze_{e} WHERE {complete[e]})")
+    ctes.append("per_rider AS (SELECT rider_id, count(*) n FROM silver_trips GROUP BY 1)")
+    ctes.append("d AS (SELECT date AS d FROM silver_payments "
+                "UNION ALL SELECT CAST(start_at AS DATE) FROM silver_trips)")
+    rows = [f"SELECT 'bronze' AS layer, '{e}' AS table_name, (SELECT count(*) FROM bronze_{e}) AS row_count"
+            for e in pipelines.ENTITIES]
+    rows += [f"SELECT 'silver', '{e}', (SELECT count(*) FROM silver_{e})" for e in pipelines.ENTITIES]
+    rows += [
+        "SELECT 'gold', 'dim_dates', (SELECT max(d) - min(d) + 1 FROM d)",
+        "SELECT 'gold', 'dim_users', (SELECT count(*) FROM silver_riders)",
+        "SELECT 'gold', 'dim_trips', (SELECT count(*) FROM silver_trips)",
+        "SELECT 'gold', 'dim_stations', (SELECT count(*) FROM silver_stations)",
+        "SELECT 'gold', 'fact_payments', (SELECT sum(greatest(coalesce(n, 0), 1)) FROM silver_payments p "
+        "LEFT JOIN per_rider r ON r.rider_id = p.rider_id)",
+        "SELECT 'gold', 'fact_trips', (SELECT count(*) FROM silver_trips t JOIN silver_riders r "
+        "ON r.rider_id = t.rider_id)",
+    ]
+    return "WITH " + ",\n".join(ctes) + "\n" + "\nUNION ALL ".join(rows)
+
+
+REFRESH_WAREHOUSE_SQL = _refresh_sql()

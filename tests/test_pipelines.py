@@ -19,6 +19,7 @@ CASES = [
     (pj.clean_bronze_to_silver_job, pj.CLEAN_BRONZE_TO_SILVER_SQL),
     (pj.publish_gold_job, pj.PUBLISH_GOLD_SQL),
     (pj.strict_load_all_or_nothing_job, pj.STRICT_LOAD_ALL_OR_NOTHING_SQL),
+    (pj.refresh_warehouse_job, pj.REFRESH_WAREHOUSE_SQL),
 ]
 IDS = [x[0].__name__ for x in CASES]
 
