@@ -138,35 +138,33 @@ def length_violations(df: DataFrame, limits: Mapping[str, int], table_name: str,
 def null_profile(df: DataFrame, table_name: str) -> DataFrame:
     """Per column: rows, nulls, NaNs, empty strings and distinct non-null values.
 
-    One pass and one shuffle per table: the per-column counts are one
-    aggregate, and the distinct counts come from exploding each row into
-    (column, value-as-text) pairs so that every column's distinct count is a
-    single grouped count instead of one shuffle per column. All NaN values
-    share one text, so they count once.
+    One scan and one shuffle per table: every row is exploded into one
+    (column, value-as-text) pair per column and the pairs are counted, with
+    map-side combining, so a hot value costs one counter per partition. All
+    other figures follow from those counts: the null group gives null_count,
+    the "NaN" group of a float column gives nan_count (every NaN shares one
+    text, so NaN counts once as a distinct value), and the "" group of a
+    string column gives empty_count.
     """
     cols = df.columns
-    aggs = [F.count(F.lit(1)).alias("rows")]
-    for c in cols:
-        dt = df.schema[c].dataType
-        aggs.append(F.count_if(F.col(c).isNull()).alias(f"n__{c}"))
-        aggs.append((F.count_if(F.isnan(F.col(c))) if isinstance(dt, _FLOATS)
-                     else F.lit(0).cast("bigint")).alias(f"nan__{c}"))
-        aggs.append((F.count_if(F.col(c) == F.lit("")) if isinstance(dt, T.StringType)
-                     else F.lit(0).cast("bigint")).alias(f"e__{c}"))
-    counts = df.agg(*aggs)
-    stack = F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(f"n__{c}").alias("null_count"),
-                 F.col(f"nan__{c}").alias("nan_count"), F.col(f"e__{c}").alias("empty_count"))
-        for c in cols]))
-    per_col = counts.select("rows", stack.alias("p")).select("rows", "p.*")
-
+    kinds = {c: ("float" if isinstance(df.schema[c].dataType, _FLOATS) else
+                 "string" if isinstance(df.schema[c].dataType, T.StringType) else "other")
+             for c in cols}
     pairs = df.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("v"))
-        for c in cols])).alias("p")).select("p.*").where(F.col("v").isNotNull())
-    distinct = pairs.distinct().groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("distinct_count"))
-    return (per_col.join(distinct, "column_name", "left")
-            .select(F.lit(table_name).alias("table_name"), "column_name", "rows",
-                    "null_count", "nan_count", "empty_count",
-                    F.coalesce("distinct_count", F.lit(0)).cast("bigint")
-                     .alias("distinct_count")))
+        F.struct(F.lit(c).alias("column_name"), F.lit(kinds[c]).alias("kind"),
+                 F.col(c).cast("string").alias("v"))
+        for c in cols])).alias("p")).select("p.*")
+    counts = pairs.groupBy("column_name", "kind", "v").agg(F.count(F.lit(1)).alias("n"))
+    return (counts.groupBy("column_name", "kind")
+                  .agg(F.sum("n").cast("bigint").alias("rows"),
+                       F.coalesce(F.sum(F.when(F.col("v").isNull(), F.col("n"))), F.lit(0))
+                        .cast("bigint").alias("null_count"),
+                       F.coalesce(F.sum(F.when((F.col("kind") == "float") & (F.col("v") == "NaN"),
+                                               F.col("n"))), F.lit(0))
+                        .cast("bigint").alias("nan_count"),
+                       F.coalesce(F.sum(F.when((F.col("kind") == "string") & (F.col("v") == ""),
+                                               F.col("n"))), F.lit(0))
+                        .cast("bigint").alias("empty_count"),
+                       F.count("v").alias("distinct_count"))
+                  .select(F.lit(table_name).alias("table_name"), "column_name", "rows",
+                          "null_count", "nan_count", "empty_count", "distinct_count"))

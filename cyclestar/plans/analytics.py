@@ -209,12 +209,13 @@ LEFT JOIN rides ON rides.rider_id = ids.rider_id"""
 def member_payment_gaps(riders: DataFrame, payments: DataFrame) -> DataFrame:
     """Months without a payment between a member's first and last paying month.
 
-    Paid months are reduced to one row per (rider, month) first; each
-    member's month range is expanded on its own row with ``sequence``.
+    Paid months are reduced to one row per (rider, month) and materialised
+    once (both the month ranges and the anti-join read them); each member's
+    month range is expanded on its own row with ``sequence``.
     """
     members = riders.where(F.col("is_member")).select("rider_id")
     paid = payments.select("rider_id", month_start("date").alias("m")).distinct()
-    paid_members = paid.join(members, "rider_id", "left_semi")
+    paid_members = materialize(paid.join(members, "rider_id", "left_semi"))
     span = paid_members.groupBy("rider_id").agg(F.min("m").alias("lo"), F.max("m").alias("hi"))
     months = span.select("rider_id", F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH")))
                          .alias("missing_month"))

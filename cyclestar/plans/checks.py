@@ -131,24 +131,30 @@ def orphan_references(riders: DataFrame, stations: DataFrame, payments: DataFram
                       trips: DataFrame) -> DataFrame:
     """Rider and station ids referenced by payments and trips that have no row.
 
-    Each referencing column is counted per value first (combined map-side),
-    then anti-joined against the distinct referenced ids, so a hot id costs
-    one row per partition rather than one row per use.
+    Each table is read once: trips emit one (column, id-as-text) pair per
+    referencing column, the pairs are counted per value (combined map-side,
+    so a hot id costs one counter per partition), and the counts are
+    anti-joined against the distinct ids of the referenced tables.
     """
-    rider_ids = riders.select(F.col("rider_id").alias("v")).distinct()
-    station_ids = stations.select(F.col("station_id").alias("v")).distinct()
-    refs = [("payments", "rider_id", payments, rider_ids),
-            ("trips", "rider_id", trips, rider_ids),
-            ("trips", "start_station_id", trips, station_ids),
-            ("trips", "end_station_id", trips, station_ids)]
-    parts = []
-    for table, column, df, target in refs:
-        used = (df.where(F.col(column).isNotNull())
-                  .groupBy(F.col(column).alias("v")).agg(F.count(F.lit(1)).alias("n_rows")))
-        parts.append(used.join(target, "v", "left_anti").select(
-            F.lit(table).alias("source_table"), F.lit(column).alias("column_name"),
-            F.col("v").cast("string").alias("missing_value"), "n_rows"))
-    return reduce(DataFrame.unionAll, parts)
+    def refs(df: DataFrame, table: str, columns: dict[str, str]) -> DataFrame:
+        pairs = F.explode(F.array(*[
+            F.struct(F.lit(table).alias("source_table"), F.lit(c).alias("column_name"),
+                     F.lit(target).alias("target"), F.col(c).cast("string").alias("v"))
+            for c, target in columns.items()]))
+        return df.select(pairs.alias("p")).select("p.*")
+
+    used = (refs(payments, "payments", {"rider_id": "rider"})
+            .unionByName(refs(trips, "trips", {"rider_id": "rider", "start_station_id": "station",
+                                               "end_station_id": "station"}))
+            .where(F.col("v").isNotNull())
+            .groupBy("source_table", "column_name", "target", "v")
+            .agg(F.count(F.lit(1)).alias("n_rows")))
+    known = (riders.select(F.lit("rider").alias("target"), F.col("rider_id").cast("string").alias("v"))
+             .unionByName(stations.select(F.lit("station").alias("target"),
+                                          F.col("station_id").alias("v")))
+             .where(F.col("v").isNotNull()).distinct())
+    return (used.join(known, ["target", "v"], "left_anti")
+                .select("source_table", "column_name", F.col("v").alias("missing_value"), "n_rows"))
 
 
 def orphan_references_job(spark: SparkSession, data_dir: str) -> DataFrame:
