@@ -40,7 +40,9 @@ def calendar(days: DataFrame, as_of: str | _dt.date | None = None, fiscal_start:
     """The 24 calendar columns for each ``date`` in ``days``.
 
     ``fiscal_start`` is the first month of the fiscal year; a fiscal year is
-    named for the calendar year in which it ends. Holidays hold one row per date.
+    named for the calendar year in which it ends. Holidays hold one row per date;
+    their join is left to adaptive execution, which broadcasts them only when
+    their measured size is small.
     """
     if not 1 <= fiscal_start <= 12:
         raise ValueError("fiscal_start must be a month number 1..12")
@@ -48,7 +50,7 @@ def calendar(days: DataFrame, as_of: str | _dt.date | None = None, fiscal_start:
     now = as_of_date(as_of)
     if holidays is not None:
         h = holidays.select(F.col("date"), F.col("name").alias("holiday_name"))
-        days = days.join(F.broadcast(h), "date", "left")
+        days = days.join(h, "date", "left")
     else:
         days = days.withColumn("holiday_name", F.lit(None).cast("string"))
     weekday = F.weekday(d)  # 0 = Monday .. 6 = Sunday
