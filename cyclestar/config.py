@@ -56,3 +56,26 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     shared_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def cluster_settings(shuffle_partitions: int = 8000,
+                     partition_bytes: str = "256m") -> dict[str, str]:
+    """Session settings the jobs are written for on a large cluster.
+
+    Adaptive execution coalesces the deliberately high initial shuffle
+    partition count down to ``partition_bytes`` per task, splits skewed join
+    partitions, and picks broadcast joins from measured sizes. Streaming
+    state (seen trip ids, window counters) lives in RocksDB so it can exceed
+    executor memory. Apply with ``SparkSession.builder.config(key, value)``.
+    """
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": partition_bytes,
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.shuffle.partitions": str(shuffle_partitions),
+        "spark.sql.files.maxPartitionBytes": partition_bytes,
+        "spark.sql.session.timeZone": "UTC",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    }
