@@ -126,3 +126,19 @@ def test_reruns_give_the_same_tables(spark, sf001):
     gold = sorted(spark.table(f"{layout.gold}.fact_trips").collect())
     assert sorted(pipelines.publish_gold(silver, holidays, layout, "2024-02-25").collect()) == first
     assert sorted(spark.table(f"{layout.gold}.fact_trips").collect()) == gold
+
+
+def test_failed_stage_stops_the_refresh(spark, sf001, monkeypatch):
+    lines = spark.read.parquet(f"{sf001}/landing_lines.parquet")
+    holidays = spark.read.parquet(f"{sf001}/holidays.parquet")
+    layout = pj.fresh_layout(spark, "stop")
+    pipelines.refresh_warehouse(lines, holidays, layout, "2024-02-25")
+    gold_before = sorted(spark.table(f"{layout.gold}.fact_trips").collect())
+
+    def broken(*args, **kwargs):
+        raise RuntimeError("silver stage failed")
+
+    monkeypatch.setattr(pipelines, "clean_bronze_to_silver", broken)
+    with pytest.raises(RuntimeError):
+        pipelines.refresh_warehouse(lines.where("line_no < 5"), holidays, layout, "2024-02-25")
+    assert sorted(spark.table(f"{layout.gold}.fact_trips").collect()) == gold_before

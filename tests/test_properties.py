@@ -119,3 +119,35 @@ def test_heavy_hitter_error_bound(spark, keys, counters):
         exact = keys.count(key)
         est = got.get(key, 0)
         assert exact - n / (counters + 1) - 1e-9 <= est <= exact
+
+
+field = st.one_of(
+    st.text(alphabet="ab ,.$-9é", max_size=6).filter(lambda s: '"' not in s),
+    st.text(alphabet='ab ,"é', max_size=6))
+
+
+def encode(value: str) -> str:
+    if any(ch in value for ch in ',"') or value == "":
+        return '"' + value.replace('"', '""') + '"'
+    return value
+
+
+@SETTINGS
+@given(lines=st.lists(st.lists(field, min_size=1, max_size=6), min_size=1, max_size=8))
+def test_quoted_fields_split_like_a_csv_reader(spark, lines):
+    import csv
+    import io
+
+    from cyclestar.sources import landing
+    text = [",".join(encode(v) for v in fields) for fields in lines]
+    rows = [("landing/stations/stations_000000.csv", 1, "header")] + [
+        ("landing/stations/stations_000000.csv", i + 2, t) for i, t in enumerate(text)]
+    df = spark.createDataFrame(rows, "file string, line_no bigint, line string")
+    got = {r.line_no: (r.station_id, r.name) for r in landing.fields(df, "stations").collect()}
+    for i, t in enumerate(text):
+        if t == "":
+            assert i + 2 not in got
+            continue
+        parsed = next(csv.reader(io.StringIO(t)))
+        want = tuple((parsed[j] if j < len(parsed) else None) or None for j in range(2))
+        assert got[i + 2] == want
