@@ -47,3 +47,25 @@ def preview(df: DataFrame, n: int = 3, order: Sequence[str] | None = None) -> Da
     order = list(order) if order else list(df.columns)
     rest = [c for c in df.columns if c not in order]
     return df.orderBy(*[F.col(c).asc_nulls_first() for c in order + rest]).limit(n)
+
+
+def repeat_rows(df: DataFrame, count_column: str, chunk: int = 100_000,
+                spread: bool = False) -> DataFrame:
+    """Each row repeated ``count_column`` times (rows with a count below 1 are dropped).
+
+    A count is expanded in chunks of at most ``chunk`` copies, so no task
+    ever holds more than one chunk's array, however large the count; the
+    copies are streamed out. With ``spread`` the chunk rows are shuffled
+    before they are expanded, so one row with a huge count becomes many
+    tasks' work; that costs one shuffle of the rows before expansion, worth
+    it when the output is much larger than the input.
+    """
+    n = F.col(count_column).cast("bigint")
+    last_chunk = F.floor((n - F.lit(1)) / F.lit(chunk)).cast("bigint")
+    pieces = (df.where(n >= 1)
+                .withColumn("__chunk", F.explode(F.sequence(F.lit(0).cast("bigint"), last_chunk))))
+    if spread:
+        pieces = pieces.repartition(F.xxhash64(*[F.col(c) for c in df.columns], F.col("__chunk")))
+    size = F.least(F.lit(chunk).cast("bigint"), n - F.col("__chunk") * F.lit(chunk))
+    return (pieces.withColumn("__copy", F.explode(F.sequence(F.lit(1).cast("bigint"), size)))
+                  .drop("__chunk", "__copy"))

@@ -25,6 +25,7 @@ from cyclestar import spec
 from cyclestar.functions.columns import age_years, date_key, duration_seconds
 from cyclestar.operators.quality import (drop_nulls, drop_nulls_except, first_per_key,
                                          order_keys, silver)
+from cyclestar.operators.shape import repeat_rows
 
 TRIP_TIE_ORDER = ["rideable_type", "start_at", "start_station_id", "end_station_id", "rider_id"]
 RIDER_ORDER = ["first", "last", "address", "birthday", "account_start_date",
@@ -92,15 +93,13 @@ def fact_payments_trip_grain(payments: DataFrame, trips: DataFrame) -> DataFrame
     amount is inflated n-fold. Instead of joining payments to every trip row
     (a many-to-many join whose hot riders would land in one task), trips are
     first counted per rider, the counts joined to payments, and each payment
-    expanded by its count with ``explode(sequence)``, which runs on whichever
-    task holds the payment, so no task holds more than one payer's fan-out
-    of a single payment.
+    expanded by its count with :func:`repeat_rows`, which spreads the
+    copies of a payer with a huge number of trips over many tasks.
     """
     per_rider = trips.groupBy("rider_id").agg(F.count(F.lit(1)).alias("__n"))
-    joined = payments.join(per_rider, "rider_id", "left")
-    copies = F.greatest(F.coalesce(F.col("__n"), F.lit(0)), F.lit(1))
-    expanded = joined.withColumn("__copy", F.explode(F.sequence(F.lit(1), copies)))
-    return _payment_columns(expanded)
+    joined = payments.join(per_rider, "rider_id", "left").withColumn(
+        "__copies", F.greatest(F.coalesce(F.col("__n"), F.lit(0)), F.lit(1)))
+    return _payment_columns(repeat_rows(joined, "__copies", spread=True))
 
 
 def dim_users(riders: DataFrame) -> DataFrame:

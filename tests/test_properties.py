@@ -151,3 +151,15 @@ def test_quoted_fields_split_like_a_csv_reader(spark, lines):
         parsed = next(csv.reader(io.StringIO(t)))
         want = tuple((parsed[j] if j < len(parsed) else None) or None for j in range(2))
         assert got[i + 2] == want
+
+
+@SETTINGS
+@given(counts=st.lists(st.integers(-1, 23), max_size=8), chunk=st.integers(1, 5),
+       spread=st.booleans())
+def test_repeat_rows_spreads_exact_copies(spark, counts, chunk, spread):
+    from cyclestar.operators.shape import repeat_rows
+    df = spark.createDataFrame([(i, c) for i, c in enumerate(counts)], "k int, c bigint")
+    got = {}
+    for r in repeat_rows(df, "c", chunk=chunk, spread=spread).collect():
+        got[r.k] = got.get(r.k, 0) + 1
+    assert got == {i: c for i, c in enumerate(counts) if c >= 1}
