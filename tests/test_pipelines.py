@@ -1,4 +1,4 @@
-"""Pipelines and table writers: reference counts, round trips and failure paths."""
+"""Pipelines and table writers: counts against reference SQL, round trips, failure paths."""
 
 import pytest
 from pyspark.sql import functions as F
