@@ -9,6 +9,8 @@ a lost executor recomputes one round, not the whole history.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
@@ -58,6 +60,9 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
     links = (edges.join(out, "src").select("src", "dst", (F.col("weight") / F.col("out_w")).alias("p"))
                   .cache())
     base = (1 - damping) / n
+    # The change per round shrinks by about ``damping``; checking before ~80% of
+    # the rounds that ``tol`` implies cannot stop the loop, so it is skipped.
+    first_check = int(0.8 * math.log(tol) / math.log(damping)) if 0 < damping < 1 else 0
     y = _cut(nodes.select("node", F.lit(1.0 / n).alias("y")))
     done = 0
     while done < max_iter:
@@ -71,6 +76,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
                               .alias("y")))
             done += 1
         y = _cut(y)
+        if done < first_check:
+            continue
         change = (y.join(prev.withColumnRenamed("y", "old"), "node")
                    .agg(F.sum(F.abs(F.col("y") - F.col("old"))), F.sum("y")).first())
         if change[0] <= tol * change[1]:
