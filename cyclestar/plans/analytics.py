@@ -608,3 +608,31 @@ SELECT CAST(date_trunc('month', date) AS DATE) AS month_start, count(*) AS payme
        CASE WHEN sum(amount) <> 0 THEN CAST(sum(amount * c) AS DOUBLE) / CAST(sum(amount) AS DOUBLE) END
          AS inflation
 FROM j GROUP BY 1"""
+
+
+def station_pair_ride_time(trips: DataFrame) -> DataFrame:
+    """Ride time per start-end station pair: rides, exact median and 90th percentile.
+
+    Uses rides lasting 1 second to one day. Percentiles interpolate linearly
+    between neighbouring values; Spark's exact ``percentile`` keeps a
+    value-count map per pair that merges map-side, so a busy pair is not
+    gathered into one task.
+    """
+    usable = trips.where(F.col("duration").between(1, 86400))
+    q = F.percentile("duration", [0.5, 0.9])
+    return (usable.groupBy("start_station_id", "end_station_id")
+                  .agg(F.count(F.lit(1)).alias("trips"), q.alias("q"))
+                  .select("start_station_id", "end_station_id", "trips",
+                          F.col("q")[0].cast("double").alias("median_duration"),
+                          F.col("q")[1].cast("double").alias("p90_duration")))
+
+
+def station_pair_ride_time_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return station_pair_ride_time(_current(Inputs(spark, data_dir)))
+
+
+STATION_PAIR_RIDE_TIME_SQL = f"""WITH {CURRENT_TRIPS}
+SELECT start_station_id, end_station_id, count(*) AS trips,
+       CAST(quantile_cont(duration, 0.5) AS DOUBLE) AS median_duration,
+       CAST(quantile_cont(duration, 0.9) AS DOUBLE) AS p90_duration
+FROM current_trips WHERE duration BETWEEN 1 AND 86400 GROUP BY 1, 2"""

@@ -28,6 +28,7 @@ CASES = [
     (a.rolling_7day_station_departures_job, a.ROLLING_7DAY_STATION_DEPARTURES_SQL),
     (a.trip_distance_by_type_job, a.TRIP_DISTANCE_BY_TYPE_SQL),
     (a.payment_fact_inflation_by_month_job, a.PAYMENT_FACT_INFLATION_BY_MONTH_SQL),
+    (a.station_pair_ride_time_job, a.STATION_PAIR_RIDE_TIME_SQL),
 ]
 IDS = [c[0].__name__ for c in CASES]
 
