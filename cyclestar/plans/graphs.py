@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from cyclestar.config import materialize
 from cyclestar.functions.columns import haversine_km
+from cyclestar.operators.components import component_links
 from cyclestar.plans.analytics import station_coordinates
 from cyclestar.plans.inputs import Inputs
 
@@ -40,10 +41,10 @@ def _cut(df: DataFrame) -> DataFrame:
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-             max_iter: int = 400, rounds_per_cut: int = 10) -> DataFrame:
+             rounds_per_cut: int = 10) -> DataFrame:
     """PageRank of a weighted directed graph: (node, score), scores summing to 1.
 
-    Each node passes ``damping`` of its score along its out-edges in
+    Each node passes ``damping`` (at least 0, below 1) of its score along its out-edges in
     proportion to weight; nodes without out-edges spread theirs evenly over
     all nodes; every node also receives (1 - damping) / N.
 
@@ -51,39 +52,36 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
     is the normalised solution of y = damping * P'y + (1 - damping) / N
     (dangling rows of P left empty): both differ only by a scalar factor. That
     iteration reads the previous round once, so ``rounds_per_cut`` rounds run
-    as one Spark job before the lineage is cut; iteration stops when the
+    as one Spark job before the lineage is cut; iteration ends when the
     relative L1 change over a cut falls below ``tol``.
     """
-    nodes = graph_nodes(edges).cache()
+    if not 0 <= damping < 1:
+        raise ValueError(f"damping must be at least 0 and below 1, not {damping}")
+    nodes = _cut(graph_nodes(edges))
     n = nodes.count()
     out = edges.groupBy("src").agg(F.sum("weight").alias("out_w"))
-    links = (edges.join(out, "src").select("src", "dst", (F.col("weight") / F.col("out_w")).alias("p"))
-                  .cache())
-    base = (1 - damping) / n
+    links = _cut(edges.join(out, "src")
+                      .select("src", "dst", (F.lit(damping) * F.col("weight") / F.col("out_w")).alias("p")))
+    start = nodes.select("node", F.lit((1 - damping) / max(n, 1)).alias("y"))
     # The change per round shrinks by about ``damping``; checking before ~80% of
-    # the rounds that ``tol`` implies cannot stop the loop, so it is skipped.
-    first_check = int(0.8 * math.log(tol) / math.log(damping)) if 0 < damping < 1 else 0
-    y = _cut(nodes.select("node", F.lit(1.0 / n).alias("y")))
-    done = 0
-    while done < max_iter:
+    # the rounds that ``tol`` implies cannot end the loop, so it is skipped.
+    first_check = int(0.8 * math.log(tol) / math.log(damping)) if damping else 0
+    y, done = start, 0
+    while True:
         prev = y
-        for _ in range(min(rounds_per_cut, max_iter - done)):
-            contrib = (y.join(links, y.node == links.src)
-                        .groupBy(F.col("dst").alias("node"))
-                        .agg(F.sum(F.col("y") * F.col("p")).alias("c")))
-            y = (nodes.join(contrib, "node", "left")
-                      .select("node", (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0)))
-                              .alias("y")))
-            done += 1
-        y = _cut(y)
+        for _ in range(rounds_per_cut):
+            passed = y.join(links, y.node == links.src).select(F.col("dst").alias("node"),
+                                                               (F.col("y") * F.col("p")).alias("y"))
+            y = start.unionAll(passed).groupBy("node").agg(F.sum("y").alias("y"))
+        y, done = _cut(y), done + rounds_per_cut
         if done < first_check:
             continue
         change = (y.join(prev.withColumnRenamed("y", "old"), "node")
                    .agg(F.sum(F.abs(F.col("y") - F.col("old"))), F.sum("y")).first())
-        if change[0] <= tol * change[1]:
+        if change[1] is None or change[0] <= tol * change[1]:
             break
-    total = y.agg(F.sum("y")).scalar()
-    return y.select("node", (F.col("y") / total).alias("score"))
+    total = y.agg(F.sum("y")).first()[0]
+    return y.select("node", (F.col("y") / F.lit(total)).alias("score"))
 
 
 def station_pagerank_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,31 +89,17 @@ def station_pagerank_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return pagerank(edges).select(F.col("node").alias("station_id"), "score")
 
 
-def connected_components(edges: DataFrame, max_iter: int = 1000) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component_id, component_size) of the undirected graph of ``edges``.
 
-    Label propagation: every node starts with its own id and repeatedly takes
-    the smallest label among itself and its neighbours (a self-loop carries
-    its own label) until no label changes; a component's label is then its
-    smallest node id by code point. Rounds are bounded by the diameter.
+    A component's id is its smallest node id by code point; a node that only loops
+    to itself is a component of its own.
     """
-    nodes = graph_nodes(edges)
-    links = (edges.select("src", "dst")
-                  .unionAll(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-                  .unionAll(nodes.select(F.col("node").alias("src"), F.col("node").alias("dst")))
-                  .distinct().cache())
-    labels = _cut(nodes.select("node", F.col("node").alias("label")))
-    for _ in range(max_iter):
-        new = _cut(links.join(labels, links.src == labels.node)
-                        .groupBy(F.col("dst").alias("node")).agg(F.min("label").alias("label")))
-        changed = (new.join(labels.withColumnRenamed("label", "old"), "node")
-                      .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = new
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select("node", F.col("label").alias("component_id"),
-                                              "component_size")
+    links = component_links(edges)
+    labels = (graph_nodes(edges).join(links, "node", "left")
+                                .select("node", F.coalesce("component", "node").alias("component_id")))
+    sizes = labels.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, "component_id").select("node", "component_id", "component_size")
 
 
 def station_connected_components_job(spark: SparkSession, data_dir: str) -> DataFrame:
