@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cyclestar.config import materialize
+from cyclestar.llm.gathering import broadcast_if_small
 from cyclestar.llm.sketches import band_keys, set_digests, shingle_sets, similarity_sketches
 from cyclestar.llm.textgrams import chunks
 from cyclestar.operators.components import component_links
@@ -30,8 +31,6 @@ BANDS = 60
 ROWS_PER_BAND = 7
 #: Shingles that meet in one task at most, unless two single texts have more.
 CLUSTER_ITEMS = 2_000_000
-#: Candidate rows (two numbers each) up to which they are broadcast to the text scan.
-BROADCAST_ROWS = 500_000
 
 
 def sketch_documents(docs: DataFrame, shingle_words: int) -> DataFrame:
@@ -138,9 +137,7 @@ def verified_links(docs: DataFrame, clusters: DataFrame, shingle_words: int, per
         if len(group) > 1:
             yield linked(group)
 
-    if clusters.count() <= BROADCAST_ROWS:
-        clusters = F.broadcast(clusters)
-    sets = (docs.select(F.col("doc_id").cast("long"), "text").join(clusters, "doc_id")
+    sets = (docs.select(F.col("doc_id").cast("long"), "text").join(broadcast_if_small(clusters), "doc_id")
                 .mapInArrow(gather, "doc_id long, cluster long, blocks long, items binary"))
     mine = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
     meetings = F.expr("explode(sequence(0, blocks - 1))").alias("partner")

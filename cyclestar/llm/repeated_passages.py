@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cyclestar.config import materialize
+from cyclestar.llm.gathering import broadcast_if_small
 from cyclestar.llm.textgrams import Words, chunks, mix, ngrams, words
 
 WINDOW_WORDS = 13
@@ -30,8 +31,6 @@ ANCHOR_BITS = 28
 #: Text whose block hashes meet in one range, and the most bits that number the ranges.
 RANGE_BYTES = 16 << 20
 MAX_RANGE_BITS = 16
-#: Bytes of repeats up to which they are broadcast to the text scan.
-BROADCAST_BYTES = 32 << 20
 
 
 def _range_bits(docs: DataFrame) -> int:
@@ -210,7 +209,5 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
 
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     spans = materialize(repeated_spans(docs, window))
-    if (spans.agg(F.sum(F.octet_length("spans") + 16)).first()[0] or 0) <= BROADCAST_BYTES:
-        spans = F.broadcast(spans)
-    return docs.join(spans, "doc_id", "left").select("doc_id", "text", "spans").mapInArrow(
+    return docs.join(broadcast_if_small(spans, "spans"), "doc_id", "left").select("doc_id", "text", "spans").mapInArrow(
         cut, "doc_id long, n_words long, n_removed long, text string")

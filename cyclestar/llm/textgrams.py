@@ -15,6 +15,8 @@ import numpy as np
 import pyarrow as pa
 
 SPACES = (0x20, *range(0x09, 0x0E))
+#: For words of letters and digits only: every other ASCII character parts them.
+NOT_ALPHANUMERIC = tuple(code for code in range(128) if not chr(code).isalnum())
 CHUNK_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
 _STEP = np.uint64(0xD6E8FEB86659FD93)
@@ -80,14 +82,14 @@ def chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[int, int
         row = stop
 
 
-def words(texts: pa.Array, lower: bool = False) -> Words:
-    """Find and hash every word of every row; ``lower`` folds A-Z to a-z first."""
+def words(texts: pa.Array, lower: bool = False, gaps: tuple[int, ...] = SPACES) -> Words:
+    """Find and hash every word between ``gaps``; ``lower`` folds A-Z to a-z first."""
     raw, offsets = text_buffer(texts)
     if not len(raw):
         none = np.empty(0, np.int64)
         return Words(np.empty(0, np.uint64), np.zeros(len(texts) + 1, np.int64), none, none)
     space = np.zeros(256, bool)
-    space[list(SPACES)] = True
+    space[list(gaps)] = True
     inside = ~space[raw]
     edge = np.zeros(len(raw) + 1, bool)
     edge[offsets] = True

@@ -34,6 +34,7 @@ class WordEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._cache: dict[str, bytes] = {}
         self._cache_size = cache_size
+        self.vocabulary = self._tokenizer.get_vocab_size()
 
     def _ids(self, text: str) -> bytes:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids,
