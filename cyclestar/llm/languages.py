@@ -117,12 +117,13 @@ def language_shares(model: LanguageModel, texts: pa.Array) -> np.ndarray:
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``docs`` with language, language_share and languages, which must not be columns yet.
+    """``docs`` with language, language_share and languages; columns of these names are replaced.
 
     ``docs`` has a text column. ``language`` has the largest share; ``languages`` lists all of
     the chosen set, largest share first. A text that is null or has no letter gets ``und``,
     share 0 and an empty list, and so does every text if nothing was learned.
     """
+    docs = docs.drop("language", "language_share", "languages", "has_letter")
     shared, names = docs.sparkSession.sparkContext.broadcast(model), docs.columns
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -8,9 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cyclestar.config import fresh_location
+from cyclestar.llm.decontamination import benchmark_matches
 from cyclestar.llm.exact_duplicates import exact_duplicates
 from cyclestar.llm.gathering import broadcast_if_small
 from cyclestar.llm.languages import identify_languages, learn_languages
+from cyclestar.llm.licences import find_licences, learn_licences
 from cyclestar.llm.near_duplicates import near_duplicates
 from cyclestar.llm.packing import pack_documents
 from cyclestar.llm.repeated_passages import remove_repeated_passages
@@ -82,3 +84,14 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     found = identify_languages(docs.select("doc_id", "text"), model)
     return found.select("doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"),
                         F.col("language").alias("lang_pred"), F.col("language_share").alias("score"), "languages")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, with the place and the number of edits."""
+    return benchmark_matches(documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+
+
+def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every paragraph that names a licence, with its family."""
+    docs = documents(spark, data_dir)
+    return find_licences(docs, learn_licences(docs))

@@ -78,6 +78,7 @@ def learn_ratios(labelled: DataFrame) -> np.ndarray:
 
 def mean_ratios(docs: DataFrame, ratios: np.ndarray) -> DataFrame:
     """``docs`` with ``ratio`` in place of text: the mean over the text's words, 0 without words."""
+    docs = docs.drop("ratio")
     shared = docs.sparkSession.sparkContext.broadcast(ratios)
     others = [name for name in docs.columns if name != "text"]
 
@@ -120,7 +121,7 @@ def learn_toxicity(labelled: DataFrame) -> ToxicityModel:
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``docs`` with ``toxicity`` (0 to 1) in place of text; null and empty texts score as neutral ones."""
-    scored = mean_ratios(docs, model.ratios)
+    scored = mean_ratios(docs.drop("toxicity"), model.ratios)
     limit = STEP * STEPS
     ratio = F.least(F.greatest("ratio", F.lit(-limit)), F.lit(limit))
     return scored.withColumn(
