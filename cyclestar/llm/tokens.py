@@ -8,7 +8,7 @@ from functools import lru_cache
 
 import numpy as np
 
-WORD_CACHE = 500_000
+WORD_CACHE = 300_000
 #: Both kinds of tokenizer served here start a new word at a space or a newline before text,
 #: so a text's ids are its pieces' ids in order. A space before a piece is implied.
 _PIECES = re.compile(r" (?=\S)|(?=\n\S)")
