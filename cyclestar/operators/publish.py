@@ -176,8 +176,9 @@ def check_schema(df: DataFrame, table: TableSpec) -> None:
 def write_table_overwrite(df: DataFrame, name: str, fmt: str = "parquet") -> None:
     """Replace a catalog table's rows; a failed write leaves the old table in place.
 
-    The rows are written as a new staging table first; then the old table is
-    dropped and the staging table renamed to the target name.
+    The rows are written as a new staging table first. The old table is renamed
+    aside, the staging table takes its name, and only then is the old one
+    dropped; if the staging table cannot be renamed, the old one gets its name back.
     """
     spark = df.sparkSession
     staging = f"{name}__staging_{uuid.uuid4().hex[:10]}"
@@ -186,8 +187,21 @@ def write_table_overwrite(df: DataFrame, name: str, fmt: str = "parquet") -> Non
     except Exception:
         spark.sql(f"DROP TABLE IF EXISTS {_qualified(staging)}")
         raise
-    spark.sql(f"DROP TABLE IF EXISTS {_qualified(name)}")
-    spark.sql(f"ALTER TABLE {_qualified(staging)} RENAME TO {_qualified(name)}")
+    old = f"{name}__old_{uuid.uuid4().hex[:10]}" if spark.catalog.tableExists(name) else None
+    if old:
+        _rename(spark, name, old)
+    try:
+        _rename(spark, staging, name)
+    except Exception:
+        if old:
+            _rename(spark, old, name)
+        raise
+    if old:
+        spark.sql(f"DROP TABLE {_qualified(old)}")
+
+
+def _rename(spark: SparkSession, table: str, new_name: str) -> None:
+    spark.sql(f"ALTER TABLE {_qualified(table)} RENAME TO {_qualified(new_name)}")
 
 
 def publish_tables(tables: Mapping[str, DataFrame], specs: Mapping[str, TableSpec],

@@ -155,7 +155,7 @@ def null_profile(df: DataFrame, table_name: str) -> DataFrame:
                  F.col(c).cast("string").alias("v"))
         for c in cols])).alias("p")).select("p.*")
     counts = pairs.groupBy("column_name", "kind", "v").agg(F.count(F.lit(1)).alias("n"))
-    return (counts.groupBy("column_name", "kind")
+    profile = (counts.groupBy("column_name", "kind")
                   .agg(F.sum("n").cast("bigint").alias("rows"),
                        F.coalesce(F.sum(F.when(F.col("v").isNull(), F.col("n"))), F.lit(0))
                         .cast("bigint").alias("null_count"),
@@ -165,6 +165,10 @@ def null_profile(df: DataFrame, table_name: str) -> DataFrame:
                        F.coalesce(F.sum(F.when((F.col("kind") == "string") & (F.col("v") == ""),
                                                F.col("n"))), F.lit(0))
                         .cast("bigint").alias("empty_count"),
-                       F.count("v").alias("distinct_count"))
-                  .select(F.lit(table_name).alias("table_name"), "column_name", "rows",
-                          "null_count", "nan_count", "empty_count", "distinct_count"))
+                       F.count("v").alias("distinct_count")))
+    # An empty table has no pairs to count, yet each of its columns gets a row of zeros.
+    names = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
+    figures = ["rows", "null_count", "nan_count", "empty_count", "distinct_count"]
+    return (names.join(profile, "column_name", "left")
+                 .select(F.lit(table_name).alias("table_name"), "column_name",
+                         *[F.coalesce(c, F.lit(0).cast("bigint")).alias(c) for c in figures]))

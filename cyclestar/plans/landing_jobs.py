@@ -47,8 +47,11 @@ def parse_date_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_payments_strict_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Failing lines of a strict payments read (empty when the read would succeed)."""
-    return landing.strict_read_violations(_landing(spark, data_dir), "payments")
+    """The typed rows of a strict payments read, or the failing lines if any line breaks a rule."""
+    try:
+        return landing.read_strict(_landing(spark, data_dir), "payments")
+    except landing.StrictReadError as error:
+        return error.violations
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

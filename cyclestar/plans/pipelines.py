@@ -124,6 +124,10 @@ def declare_gold(spark: SparkSession, layout: Layout) -> list[str]:
     return names
 
 
+#: Declared columns that the source data cannot fill; they stay null.
+OPTIONAL_GOLD = {"fact_payments": {"trip_id"}}
+
+
 def build_gold(silver: Mapping[str, DataFrame], holidays: DataFrame,
                as_of: str | _dt.date | None, fiscal_start: int = 1) -> dict[str, DataFrame]:
     """The six gold frames, conformed to their declared schemas.
@@ -147,6 +151,10 @@ def build_gold(silver: Mapping[str, DataFrame], holidays: DataFrame,
         "fact_payments": bikeshare.fact_payments_trip_grain(payments, trips),
         "fact_trips": bikeshare.fact_trips(trips, riders, run_date),
     }
+    for name, df in frames.items():
+        missing = set(spec.GOLD[name].schema.names) - set(df.columns) - OPTIONAL_GOLD.get(name, set())
+        if missing:
+            raise publish.SchemaChangeError(f"{name}: no column {', '.join(sorted(missing))}")
     return {name: conform(df, spec.GOLD[name].schema) for name, df in frames.items()}
 
 

@@ -17,12 +17,17 @@ in earlier splits plus its position within its own split.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cyclestar.spec import TableSpec
 
 
+STORE = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
+
+
 def read_csv(spark: SparkSession, path: str, table: TableSpec, header: bool = True) -> DataFrame:
     """Typed rows of comma-separated files under ``path`` with the table's declared schema."""
     return (spark.read.schema(table.schema)
@@ -35,7 +40,8 @@ def read_lines(spark: SparkSession, path: str, root: str | None = None) -> DataF
     """Every physical line of the text files under ``path``: file, line_no (from 1), line.
 
     ``file`` is the path relative to ``root`` when given (for example
-    ``landing/trips/trips_000001.csv``), else the full path. A trailing
+    ``landing/trips/trips_000001.csv``), else the full path. A file outside
+    ``root`` is an error. A trailing
     carriage return stays in the line, as in the file.
     """
     raw = (spark.read.option("lineSep", "\n").text(path)
@@ -51,10 +57,11 @@ def read_lines(spark: SparkSession, path: str, root: str | None = None) -> DataF
     offsets = blocks.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
     numbered = raw.join(offsets, ["path", "block"]).select(
         "path", (F.col("before") + F.col("pos") - F.col("first_pos") + 1).alias("line_no"), "line")
+    name = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
     if root is not None:
-        prefix = "file:" + root.rstrip("/") + "/" if root.startswith("/") else root.rstrip("/") + "/"
-        name = F.when(F.col("path").startswith(prefix),
-                      F.expr(f"substring(path, {len(prefix) + 1})")).otherwise(F.col("path"))
-    else:
-        name = F.col("path")
+        # Compared without scheme and host, which a caller's root may leave out.
+        place = F.regexp_replace(name, STORE, "")
+        prefix = re.sub(STORE, "", root).rstrip("/") + "/"
+        name = F.when(place.startswith(prefix), F.substring(place, len(prefix) + 1, 1 << 30)).otherwise(
+            F.raise_error(F.concat(name, F.lit(f" is not under {root}"))))
     return numbered.select(name.alias("file"), "line_no", "line")

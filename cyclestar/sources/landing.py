@@ -125,7 +125,8 @@ def _strict_valid(text: Column, data_type: T.DataType) -> Column:
     if isinstance(data_type, T.BooleanType):
         return F.lower(text).isin(*STRICT_BOOLEANS)
     if isinstance(data_type, T.DecimalType):
-        return F.regexp_replace(text, r"\$", "").rlike(STRICT_DECIMAL)
+        plain = F.regexp_replace(text, r"\$", "")
+        return plain.rlike(STRICT_DECIMAL) & plain.try_cast(data_type).isNotNull()
     if isinstance(data_type, T.FloatType):
         return text.rlike(STRICT_FLOAT)
     return F.lit(True)
