@@ -79,7 +79,7 @@ def _typed_sql(name: str, data_type: T.DataType) -> str:
         return (f"CASE WHEN regexp_full_match({name}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
                 f"THEN TRY_CAST({name} AS DATE) END")
     if isinstance(data_type, T.DecimalType):
-        return (f"CASE WHEN regexp_full_match({name}, '[+-]?([0-9]{{1,8}}(\\.[0-9]{{0,2}})?|\\.[0-9]{{1,2}})') "
+        return (f"CASE WHEN regexp_full_match({name}, '[+-]?(0*[0-9]{{1,8}}(\\.[0-9]{{0,2}})?|\\.[0-9]{{1,2}})') "
                 f"THEN TRY_CAST({name} AS DECIMAL(10,2)) END")
     if isinstance(data_type, T.FloatType):
         return (f"CASE WHEN {name} = 'NaN' THEN CAST('NaN' AS FLOAT) "
