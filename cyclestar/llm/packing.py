@@ -14,7 +14,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cyclestar.llm.tokens import encoder, tokenizer_json
+from cyclestar.llm.tokens import encoded_documents, encoder, tokenizer_json
 
 WINDOW_TOKENS = 2048
 GROUP_TOKENS = 1 << 22
@@ -83,7 +83,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, window: int = W
     definition = tokenizer_json(tokenizer)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = encoder(definition), end_id.to_bytes(4, "little")
+        end = end_id.to_bytes(4, "little")
         sequence = TaskContext.get().partitionId() << 40
         group, held = [], 0
 
@@ -106,13 +106,12 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, window: int = W
                      pa.array(offset[rows]), pa.array(ids, pa.binary())],
                     ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"])
             sequence += used
-        for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                group.append((doc_id.as_py(), encode.encode(text.as_py()) + end))
-                held += len(group[-1][1])
-                if held >= 4 * GROUP_TOKENS:
-                    yield from placed()
-                    group, held = [], 0
+        for doc_id, ids in encoded_documents(batches, encoder(definition)):
+            group.append((doc_id, ids + end))
+            held += len(group[-1][1])
+            if held >= 4 * GROUP_TOKENS:
+                yield from placed()
+                group, held = [], 0
         if group:
             yield from placed()
 

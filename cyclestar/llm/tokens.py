@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+
+from cyclestar.llm.textgrams import chunks
 
 WORD_CACHE = 300_000
 #: Both kinds of tokenizer served here start a new word at a space or a newline before text,
@@ -23,8 +27,9 @@ def tokenizer_json(path: str) -> str:
 class WordEncoder:
     """Encode texts with a byte-level or word-end BPE tokenizer, without special tokens added.
 
-    ``encode`` gives the same ids as the tokenizer's own call on the whole text. Each piece
-    goes to the tokenizer once and then comes from a cache of at most ``cache_size`` pieces.
+    ``encode`` gives the same ids as the tokenizer's own call on each whole text. The pieces of
+    several texts that are not known yet go to the tokenizer together, each once; at most
+    ``cache_size`` pieces stay known for later texts.
     """
 
     def __init__(self, definition: str, cache_size: int = WORD_CACHE):
@@ -36,24 +41,32 @@ class WordEncoder:
         self._cache_size = cache_size
         self.vocabulary = self._tokenizer.get_vocab_size()
 
-    def _ids(self, text: str) -> bytes:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids,
-                        "<u4").tobytes()
-
-    def _piece(self, piece: str) -> bytes:
-        ids = self._ids(piece if piece[:1] == "\n" else " " + piece)
-        if len(self._cache) < self._cache_size:
-            self._cache[piece] = ids
-        return ids
+    def _ids(self, texts: list[str]) -> list[bytes]:
+        found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(encoding.ids, "<u4").tobytes() for encoding in found]
 
-    def encode(self, text: str | None) -> bytes:
-        """The text's ids as little-endian unsigned 32-bit integers; null encodes as empty."""
-        first, *rest = _PIECES.split(text or "")
-        known = self._cache.get
-        return self._ids(first) + b"".join([known(piece) or self._piece(piece) for piece in rest])
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """Each text's ids as little-endian unsigned 32-bit integers; null encodes as empty."""
+        known = self._cache
+        pieces = [_PIECES.split(text or "") for text in texts]
+        starts = self._ids([split.pop(0) for split in pieces])
+        new = [piece for piece in set().union(*pieces) if piece not in known]
+        known.update(zip(new, self._ids([piece if piece[:1] == "\n" else " " + piece for piece in new])))
+        encoded = [start + b"".join(map(known.__getitem__, split)) for start, split in zip(starts, pieces)]
+        for piece in new[:max(0, len(known) - self._cache_size)]:
+            del known[piece]
+        return encoded
 
 
 @lru_cache(maxsize=2)
 def encoder(definition: str) -> WordEncoder:
     """This worker's encoder, whose cache later tasks use again."""
     return WordEncoder(definition)
+
+
+def encoded_documents(batches: Iterator[pa.RecordBatch], encode: WordEncoder) -> Iterator[tuple[int, bytes]]:
+    """(doc_id, ids) of each row of doc_id and text, encoded about a megabyte of text at a time."""
+    for batch in batches:
+        for start, stop in chunks(batch["text"]):
+            part = batch.slice(start, stop - start)
+            yield from zip(part["doc_id"].to_pylist(), encode.encode(part["text"].to_pylist()))

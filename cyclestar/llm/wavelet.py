@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cyclestar.llm.tokens import encoder, tokenizer_json
+from cyclestar.llm.tokens import encoded_documents, encoder, tokenizer_json
 
 #: Tokens at which a shard is closed; it ends with the document that reaches them.
 SHARD_TOKENS = 1 << 21
@@ -147,14 +147,13 @@ def write_token_shards(docs: DataFrame, path: str, tokenizer: str, end_id: int)
                  pa.array([doc_ids], pa.list_(pa.int64())), pa.array([lengths], pa.list_(pa.int64())),
                  pa.array([planes], pa.list_(pa.binary())), pa.array([counts], pa.list_(pa.binary()))],
                 ["first_doc", "number", "n_tokens", "doc_ids", "lengths", "planes", "counts"])
-        for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                doc_ids.append(doc_id.as_py())
-                parts.append(encode.encode(text.as_py()) + end)
-                size += len(parts[-1])
-                if size >= 4 * SHARD_TOKENS:
-                    yield close()
-                    number, size, doc_ids, parts = number + 1, 0, [], []
+        for doc_id, ids in encoded_documents(batches, encode):
+            doc_ids.append(doc_id)
+            parts.append(ids + end)
+            size += len(parts[-1])
+            if size >= 4 * SHARD_TOKENS:
+                yield close()
+                number, size, doc_ids, parts = number + 1, 0, [], []
         if parts:
             yield close()
 
