@@ -160,15 +160,16 @@ MAX_SCHEMA = T.StructType([T.StructField("file", T.StringType()),
 
 def _route_late(batch: DataFrame, batch_id: int, root: str, slack_hours: int) -> None:
     spark = batch.sparkSession
-    prior = _batches(spark, f"{root}/file_max", MAX_SCHEMA).where(F.col("batch_id") < batch_id)
-    prior_max = prior.agg(F.max("max_start")).first()[0]
     rows = batch.where(F.col("start_at").isNotNull())
     per_file = rows.groupBy("file").agg(F.max("start_at").alias("max_start"))
+    # All earlier batches count as one file that comes before the others.
+    prior = (_batches(spark, f"{root}/file_max", MAX_SCHEMA).where(F.col("batch_id") < batch_id)
+             .agg(F.max("max_start").alias("max_start")).select(F.lit("").alias("file"), "max_start"))
     earlier = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
     # One row per file of this micro-batch: a handful, so the global window is small.
-    marks = (per_file.withColumn("before", F.max("max_start").over(earlier))
-                     .select("file", (F.greatest("before", F.lit(prior_max).cast("timestamp_ntz"))
-                                      - F.expr(f"INTERVAL {slack_hours} HOURS")).alias("watermark")))
+    marks = (prior.unionByName(per_file)
+                  .select("file", (F.max("max_start").over(earlier)
+                                   - F.expr(f"INTERVAL {slack_hours} HOURS")).alias("watermark")))
     late = (rows.join(F.broadcast(marks), "file")
                 .where(F.col("start_at") < F.col("watermark"))
                 .select("file", "line_no", "trip_id", "start_at", "watermark"))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import time
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,6 +14,7 @@ from cyclestar.operators import publish
 from cyclestar.operators.quality import null_profile
 from cyclestar.plans import graphs, incremental
 from cyclestar.sources import csv_files, landing
+from cyclestar.streaming import jobs
 
 RIDER = "{0},Ann,Lee,1 Main St,1990-01-01,2021-01-01,,True"
 
@@ -77,3 +81,19 @@ def test_long_path_is_one_component(spark):
     edges = spark.range(2000).select(F.col("id").alias("src"), (F.col("id") + 1).alias("dst"))
     found = graphs.connected_components(edges).groupBy("component_id").count().collect()
     assert [tuple(row) for row in found] == [(0, 2001)]
+
+
+def test_late_rows_in_another_time_zone(spark, monkeypatch):
+    root = fresh_location(spark, "late")
+    monkeypatch.setenv("TZ", "America/New_York")
+    time.tzset()
+    try:
+        for batch, hours in enumerate([[12], [10, 11, 13]]):
+            rows = [(f"f{batch}", hour, str(hour), datetime(2021, 6, 1, hour)) for hour in hours]
+            frame = spark.createDataFrame(rows, "file string, line_no long, trip_id string, start_at timestamp_ntz")
+            jobs._route_late(frame, batch, root, 1)
+        late = spark.read.parquet(f"{root}/late").select("trip_id", F.col("watermark").cast("string")).collect()
+        assert [tuple(row) for row in late] == [("10", "2021-06-01 11:00:00")]
+    finally:
+        monkeypatch.undo()
+        time.tzset()
