@@ -3,19 +3,32 @@
 from __future__ import annotations
 
 import os
-import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 
-from cyclestar.llm.textgrams import chunks
+from cyclestar.llm.textgrams import chunks, text_buffer
 
 WORD_CACHE = 300_000
-#: Both kinds of tokenizer served here start a new word at a space or a newline before text,
-#: so a text's ids are its pieces' ids in order. A space before a piece is implied.
-_PIECES = re.compile(r" (?=\S)|(?=\n\S)")
+_CHUNK_BYTES = 4 << 20
+
+
+def _bytes_in(*codes: int) -> np.ndarray:
+    table = np.zeros(256, bool)
+    table[list(codes)] = True
+    return table
+
+
+#: Both kinds of tokenizer served here start a new word at a space or a newline before text, and
+#: at a comma, full stop or semicolon behind a letter. So a text's ids are its pieces' ids in order.
+_GAP, _STOP = _bytes_in(*b" \n"), _bytes_in(*b",.;")
+_LETTER = _bytes_in(*(code for code in range(128) if chr(code).isalpha()))
+#: Bytes that begin neither white space nor a special token; 0xC2 and 0xE1 to 0xE3 begin some white
+#: space outside ASCII.
+_TEXT = ~_bytes_in(*range(0x21), *b"<", 0x7F, 0x85, 0xC2, 0xE1, 0xE2, 0xE3)
 
 
 def tokenizer_json(path: str) -> str:
@@ -43,19 +56,28 @@ class WordEncoder:
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(encoding.ids, "<u4").tobytes() for encoding in found]
+        return [array("I", encoding.ids).tobytes() for encoding in found]
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
+    def encode(self, texts: pa.Array) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers; null encodes as empty."""
-        known = self._cache
-        pieces = [_PIECES.split(text or "") for text in texts]
-        starts = self._ids([split.pop(0) for split in pieces])
-        new = [piece for piece in set().union(*pieces) if piece not in known]
-        known.update(zip(new, self._ids([piece if piece[:1] == "\n" else " " + piece for piece in new])))
-        encoded = [start + b"".join(map(known.__getitem__, split)) for start, split in zip(starts, pieces)]
+        raw, rows = text_buffer(texts)
+        starts = np.zeros(len(raw) + 1, bool)
+        starts[:-2] = _GAP[raw[:-1]] & _TEXT[raw[1:]]
+        starts[1:-2] |= _LETTER[raw[:-2]] & _STOP[raw[1:-1]]
+        starts[rows[1:] - 1] = False
+        starts[rows] = True
+        edges = np.flatnonzero(starts)
+        pieces = pa.Array.from_buffers(pa.large_string(), len(edges) - 1,
+                                       [None, pa.py_buffer(edges), pa.py_buffer(raw)]).dictionary_encode()
+        distinct, known = pieces.dictionary.to_numpy(zero_copy_only=False).tolist(), self._cache
+        new = [piece for piece in distinct if piece not in known]
+        known.update(zip(new, self._ids(new)))
+        ids = pa.array([known[piece] for piece in distinct], pa.large_binary()).take(pieces.indices)
         for piece in new[:max(0, len(known) - self._cache_size)]:
             del known[piece]
-        return encoded
+        ends = np.frombuffer(ids.buffers()[1], np.int64)[np.searchsorted(edges, rows)].tolist()
+        joined = ids.buffers()[2]
+        return [joined[start:stop].to_pybytes() for start, stop in zip(ends, ends[1:])]
 
 
 @lru_cache(maxsize=2)
@@ -65,8 +87,8 @@ def encoder(definition: str) -> WordEncoder:
 
 
 def encoded_documents(batches: Iterator[pa.RecordBatch], encode: WordEncoder) -> Iterator[tuple[int, bytes]]:
-    """(doc_id, ids) of each row of doc_id and text, encoded about a megabyte of text at a time."""
+    """(doc_id, ids) of each row of doc_id and text, encoded a few megabytes of text at a time."""
     for batch in batches:
-        for start, stop in chunks(batch["text"]):
+        for start, stop in chunks(batch["text"], _CHUNK_BYTES):
             part = batch.slice(start, stop - start)
-            yield from zip(part["doc_id"].to_pylist(), encode.encode(part["text"].to_pylist()))
+            yield from zip(part["doc_id"].to_pylist(), encode.encode(part["text"]))
