@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cyclestar.llm.gathering import broadcast_if_small
 from cyclestar.llm.tokens import encoded_documents, encoder, tokenizer_json
 
 #: Tokens at which a shard is closed; it ends with the document that reaches them.
@@ -176,20 +177,19 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
                 for at in range(0, len(ends), 1000):
                     part = slice(at, at + 1000)
                     yield pa.RecordBatch.from_arrays(
-                        [doc_ids[part], pa.array([row["first_doc"]] * len(ends[part]), pa.int64()),
-                         pa.array([row["number"]] * len(ends[part])), pa.array(starts[part]),
+                        [doc_ids[part], pa.array(row["shard_start"] + starts[part]),
                          pa.array([raw[4 * a:4 * b] for a, b in zip(starts[part], ends[part])], pa.binary())],
-                        ["doc_id", "first_doc", "number", "within", "ids"])
+                        ["doc_id", "start", "ids"])
 
     shards = spark.read.schema(SHARD_SCHEMA).parquet(path)
     # One row per shard, so a window over all of them stays small.
     before = Window.orderBy("first_doc", "number").rowsBetween(Window.unboundedPreceding, -1)
     offsets = shards.select(F.col("first_doc").alias("shard_doc"), F.col("number").alias("shard_number"),
                             F.coalesce(F.sum("n_tokens").over(before), F.lit(0)).alias("shard_start"))
-    docs = shards.mapInArrow(unfold, "doc_id long, first_doc long, number long, within long, ids binary")
-    return (docs.join(offsets, F.col("first_doc").eqNullSafe(F.col("shard_doc"))
-                      & (F.col("number") == F.col("shard_number")))
-                .select("doc_id", (F.col("shard_start") + F.col("within")).alias("start"), "ids"))
+    placed = shards.join(broadcast_if_small(offsets), F.col("first_doc").eqNullSafe(F.col("shard_doc"))
+                         & (F.col("number") == F.col("shard_number")))
+    return (placed.select("n_tokens", "doc_ids", "lengths", "planes", "counts", "shard_start")
+                  .mapInArrow(unfold, "doc_id long, start long, ids binary"))
 
 
 def token_occurrences(spark: SparkSession, path: str, token: int) -> DataFrame:
