@@ -10,7 +10,8 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ["riders", "payments", "stations", "trips", "holidays", "landing_lines"]
+TABLES = ["riders", "payments", "stations", "trips", "holidays", "landing_lines",
+          "station_docks", "weather"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
