@@ -1,9 +1,11 @@
 """Toxicity by comparing two Kneser-Ney language models, one of toxic and one of ordinary texts.
 
-Words and the contexts before them are hashed, so each model is a count table of fixed size
-that every labelled text enters. A word that is rare in one class falls back on how many
-contexts it has in both classes together. A text's score is its mean log-likelihood ratio per
-word, turned into a probability by a logistic curve fitted to all labelled texts.
+Every pair of neighbouring words is counted per class over all labelled texts. A word is scored
+given the word before it where the pair's counts differ reliably between the classes, and
+otherwise by its continuation counts: how many different words it follows. A word that is rare
+in one class falls back on the continuation counts of both together. A text's score is its mean
+log-likelihood ratio per word, turned into a probability by a logistic curve fitted to all
+labelled texts. The tables grow with the vocabulary and are joined when too large to broadcast.
 """
 
 from __future__ import annotations
@@ -13,81 +15,136 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cyclestar.llm.gathering import count_vectors
-from cyclestar.llm.textgrams import NOT_ALPHANUMERIC, chunks, words
+from cyclestar.config import fresh_location, materialize
+from cyclestar.llm.gathering import BROADCAST_BYTES, broadcast_if_small
+from cyclestar.llm.textgrams import NOT_ALPHANUMERIC, chunks, mix, words
 
-WORD_BITS = 18
-CONTEXT_BITS = 4
 DISCOUNT = 0.75
 #: A word's log ratio counts only beyond this margin. Smaller ones come mostly from topics and
 #: repeated texts, and would outweigh a few plain words in a long text.
 MARGIN = 2.0
+#: A pair's log ratio counts only as far as it differs from the word's own by more than this many
+#: standard errors. Most pairs are rare, and chance alone puts them in one class.
+PAIR_ERRORS = 3.0
 #: The curve is fitted to counts of texts in steps of mean ratio up to a limit.
 STEP, STEPS = 0.001, 200
+_PAIR = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Each hashed word's log-likelihood ratio, toxic to ordinary, and the curve of the mean."""
+    """(key, ratio): what each word or pair adds to the log-likelihood ratio; and the curve of the mean."""
 
-    ratios: np.ndarray
+    ratios: DataFrame
     slope: float = 0.0
     offset: float = 0.0
 
 
 def _pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each word's slot, the slot of its context (the word before), and each row's first word.
+    """The hash of the word before each word (0 for a text's first), of the word, and each row's first word.
 
     Words are runs of letters and digits, A-Z folded to a-z.
     """
     found = words(texts, lower=True, gaps=NOT_ALPHANUMERIC)
-    context = np.zeros(len(found.hashes), np.uint64)
-    context[1:] = found.hashes[:-1] >> np.uint64(64 - CONTEXT_BITS)
-    context[found.first[:-1][np.diff(found.first) > 0]] = 0
-    word = found.hashes & np.uint64((1 << WORD_BITS) - 1)
-    return word.astype(np.int64), context.astype(np.int64), found.first
-
-
-def learn_ratios(labelled: DataFrame) -> np.ndarray:
-    """Log-likelihood ratio of each word slot from ``labelled`` (text, toxic)."""
-    def tally(batch: pa.RecordBatch) -> Iterator[tuple[str, np.ndarray]]:
-        for start, stop in chunks(batch["text"]):
-            word, context, first = _pairs(batch["text"].slice(start, stop - start))
-            toxic = np.repeat(batch["toxic"].slice(start, stop - start).to_numpy() == 1, np.diff(first))
-            slots = word << CONTEXT_BITS | context
-            yield "toxic", slots[toxic]
-            yield "ordinary", slots[~toxic]
-
-    size = 1 << (WORD_BITS + CONTEXT_BITS)
-    counts = count_vectors(labelled, size, tally)
-    tables = [counts.get(name, np.zeros(size, np.int64)).reshape(-1, 1 << CONTEXT_BITS)
-              for name in ("toxic", "ordinary")]
-    if not all(table.any() for table in tables):
-        return np.zeros(1 << WORD_BITS, np.float32)
-    contexts = (tables[0] + tables[1] > 0).sum(axis=1) + 0.01
-    logs = []
-    for table in tables:
-        seen = np.maximum(table.sum(axis=1) - DISCOUNT, 0) / table.sum()
-        logs.append(np.log(seen + (1 - seen.sum()) * contexts / contexts.sum()))
-    ratio = logs[0] - logs[1]
-    return (np.sign(ratio) * np.maximum(np.abs(ratio) - MARGIN, 0)).astype(np.float32)
-
-
-def mean_ratios(docs: DataFrame, ratios: np.ndarray) -> DataFrame:
+    before = np.zeros(len(found.hashes), np.uint64)
+    before[1:] = found.hashes[:-1]
+    before[found.first[:-1][np.diff(found.first) > 0]] = 0
+    return before, found.hashes, found.first
+
+
+def _pair_keys(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    return mix(before * _PAIR + word)
+
+
+def count_pairs(labelled: DataFrame) -> DataFrame:
+    """(before, word, toxic, ordinary): how often each word pair of ``labelled`` occurs in either class."""
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, stop in chunks(batch["text"]):
+                before, word, first = _pairs(batch["text"].slice(start, stop - start))
+                if not len(word):
+                    continue
+                toxic = np.repeat(batch["toxic"].slice(start, stop - start).to_numpy() == 1, np.diff(first))
+                _, at, pair = np.unique(_pair_keys(before, word), return_index=True, return_inverse=True)
+                counts = [np.bincount(pair[own], minlength=len(at)) for own in (toxic, ~toxic)]
+                yield pa.RecordBatch.from_arrays(
+                    [*(pa.array(values[at].view(np.int64)) for values in (before, word)), *map(pa.array, counts)],
+                    ["before", "word", "toxic", "ordinary"])
+
+    return (labelled.mapInArrow(tally, "before long, word long, toxic long, ordinary long")
+                    .groupBy("before", "word").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")))
+
+
+def _beyond(value: Column, limit: float | Column) -> Column:
+    """``value`` moved towards 0 by ``limit``, and 0 within it."""
+    return F.signum(value) * F.greatest(F.abs(value) - limit, F.lit(0.0))
+
+
+def learn_ratios(labelled: DataFrame) -> DataFrame:
+    """(key, ratio) of each word and word pair that tells the classes of ``labelled`` (text, toxic) apart.
+
+    A pair's ratio is what it adds to that of its second word. Words that no text had add nothing.
+    """
+    spark = labelled.sparkSession
+    path = fresh_location(spark, "word-pairs")
+    count_pairs(labelled).write.parquet(path)
+    pairs = spark.read.parquet(path)
+    follows = materialize(pairs.groupBy("word").agg(
+        F.count_if(F.col("toxic") > 0).alias("toxic_follows"), F.count_if(F.col("ordinary") > 0).alias("ordinary_follows"),
+        F.count(F.lit(1)).alias("follows")))
+    names = ("toxic_follows", "ordinary_follows")
+    total = follows.agg(F.sum("follows").alias("follows"), *(F.sum(name).alias(name) for name in names),
+                        *(F.count_if(F.col(name) > 0).alias(f"{name}_words") for name in names)).first()
+    if not all(total[name] for name in names):
+        return spark.createDataFrame([], "key long, ratio double")
+    toxic, ordinary = (F.log(F.greatest(F.col(name) - DISCOUNT, F.lit(0.0)) / total[name]
+                             + F.col("follows") * (DISCOUNT * total[f"{name}_words"] / total[name] / total["follows"]))
+                       for name in names)
+    alone = follows.select("word", (toxic - ordinary).alias("alone"))
+    contexts = materialize(pairs.groupBy("before").agg(F.sum("toxic").alias("toxic_total"),
+                                                       F.sum("ordinary").alias("ordinary_total")))
+    differs = (F.log((F.col("toxic") + 0.5) / (F.col("toxic_total") + 1))
+               - F.log((F.col("ordinary") + 0.5) / (F.col("ordinary_total") + 1)) - F.col("alone"))
+    error = F.sqrt(1 / (F.col("toxic") + 0.5) + 1 / (F.col("ordinary") + 0.5))
+    together = F.col("alone") + _beyond(differs, PAIR_ERRORS * error)
+    added = (pairs.join(broadcast_if_small(alone), "word").join(broadcast_if_small(contexts), "before")
+                  .select("before", "word", (_beyond(together, MARGIN) - _beyond(F.col("alone"), MARGIN)).alias("ratio"))
+                  .where("ratio <> 0"))
+
+    def key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            before, word = (batch[name].to_numpy().view(np.uint64) for name in ("before", "word"))
+            yield pa.RecordBatch.from_arrays([pa.array(_pair_keys(before, word).view(np.int64)), batch["ratio"]],
+                                             ["key", "ratio"])
+
+    single = alone.select(F.col("word").alias("key"), _beyond(F.col("alone"), MARGIN).alias("ratio"))
+    return materialize(single.where("ratio <> 0").unionAll(added.mapInArrow(key, "key long, ratio double")))
+
+
+def mean_ratios(docs: DataFrame, ratios: DataFrame) -> DataFrame:
     """``docs`` with ``ratio`` in place of text: the mean over the text's words, 0 without words."""
     docs = docs.drop("ratio")
-    shared = docs.sparkSession.sparkContext.broadcast(ratios)
+    if 8 * len(ratios.columns) * ratios.count() > BROADCAST_BYTES:
+        return _joined_means(docs, ratios)
+    table = ratios.orderBy("key").toArrow()
+    shared = docs.sparkSession.sparkContext.broadcast(
+        (np.append(table["key"].to_numpy(), np.iinfo(np.int64).max), np.append(table["ratio"].to_numpy(), 0.0)))
     others = [name for name in docs.columns if name != "text"]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, values = shared.value
         for batch in batches:
             for start, stop in chunks(batch["text"]):
                 part = batch.slice(start, stop - start)
-                word, _, first = _pairs(part["text"])
-                sums = np.append(0, np.cumsum(shared.value[word], dtype=np.float64))
+                before, word, first = _pairs(part["text"])
+                ratio = np.zeros(len(word))
+                for own in (word.view(np.int64), _pair_keys(before, word).view(np.int64)):
+                    at = np.searchsorted(keys, own)
+                    ratio += np.where(keys[at] == own, values[at], 0)
+                sums = np.append(0, np.cumsum(ratio))
                 mean = (sums[first[1:]] - sums[first[:-1]]) / np.maximum(np.diff(first), 1)
                 yield pa.RecordBatch.from_arrays([*(part[name] for name in others), pa.array(mean)],
                                                  [*others, "ratio"])
@@ -95,6 +152,26 @@ def mean_ratios(docs: DataFrame, ratios: np.ndarray) -> DataFrame:
     return docs.mapInArrow(score, docs.select(*others, F.lit(0.0).alias("ratio")).schema)
 
 
+def _joined_means(docs: DataFrame, ratios: DataFrame) -> DataFrame:
+    """``mean_ratios`` for a table too large to broadcast: every text's keys are joined with it."""
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, stop in chunks(batch["text"]):
+                before, word, first = _pairs(batch["text"].slice(start, stop - start))
+                sizes = np.diff(first)
+                row = np.repeat(batch["text_row"].slice(start, stop - start).to_numpy(), sizes)
+                both = np.concatenate((word, _pair_keys(before, word))).view(np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.tile(row, 2)), pa.array(both), pa.array(np.tile(np.repeat(1 / np.maximum(sizes, 1), sizes), 2))],
+                    ["text_row", "key", "share"])
+
+    docs = materialize(docs.withColumn("text_row", F.monotonically_increasing_id()))
+    means = (docs.select("text_row", "text").mapInArrow(keys, "text_row long, key long, share double")
+                 .join(ratios, "key").groupBy("text_row").agg(F.sum(F.col("ratio") * F.col("share")).alias("ratio")))
+    return (docs.drop("text").join(means, "text_row", "left").drop("text_row")
+                .withColumn("ratio", F.coalesce("ratio", F.lit(0.0))))
+
+
 def learn_toxicity(labelled: DataFrame) -> ToxicityModel:
     """Fit both language models and the curve to all of ``labelled`` (text, toxic: 0 or 1).
 

@@ -6,6 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from cyclestar.llm import toxicity
 from cyclestar.llm.chat import format_conversations, read_turns, unescape
 from cyclestar.llm.languages import identify_languages, learn_languages
 from cyclestar.llm.licences import find_licences, learn_licences
@@ -54,6 +55,23 @@ def test_toxicity_on_held_out_texts(spark):
     assert {row.toxicity for row in score_toxicity(docs, empty).collect()} == {0.0}
 
 
+def test_toxic_phrase_of_ordinary_words(spark, monkeypatch):
+    rng = random.Random(3)
+
+    def sample(toxic: int) -> str:
+        # A made-up phrase: ordinary texts hold its words as often, but apart.
+        added = ["green lamp"] * 4 if toxic else ["green", "lamp"] * 4
+        return " ".join(word for extra in added for word in (extra, text(rng, "aa", 48 // len(added))))
+    labelled = spark.createDataFrame([(sample(n % 2), n % 2) for n in range(400)], "text string, toxic int")
+    docs = spark.createDataFrame([(n, sample(n % 2)) for n in range(100)], "doc_id long, text string")
+    model = learn_toxicity(labelled)
+    found = {row.doc_id: row.toxicity for row in score_toxicity(docs, model).collect()}
+    assert all((score >= 0.5) == bool(doc % 2) for doc, score in found.items())
+    monkeypatch.setattr(toxicity, "BROADCAST_BYTES", 0)
+    joined = {row.doc_id: row.toxicity for row in score_toxicity(docs, model).collect()}
+    assert joined.keys() == found.keys() and all(abs(joined[doc] - found[doc]) < 1e-9 for doc in found)
+
+
 def test_licence_notices(spark):
     rng = random.Random(4)
     notices = {1: ("Licensed under the Apache License, Version 2.0.", "apache"), 3: ("Released under the MIT License.", "mit"),
