@@ -8,6 +8,7 @@ folder before the next one reads it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cyclestar.config import fresh_location, materialize
 from cyclestar.llm.decontamination import benchmark_matches
@@ -26,8 +27,11 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without any letter, which are in no language."""
-    found = identify_languages(docs, learn_languages(docs))
+    """Drop documents without any letter, which are in no language; labels in lang may all be missing."""
+    model = learn_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify_languages(docs, model)
     return found.where(found.language != UNKNOWN).select(docs.columns)
 
 
