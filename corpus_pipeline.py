@@ -7,7 +7,7 @@ folder before the next one reads it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cyclestar.config import fresh_location, materialize
@@ -20,14 +20,45 @@ from cyclestar.llm.packing import pack_documents
 from cyclestar.llm.queries import documents, tokenizer_file
 
 
+#: Column that numbers the rows, as doc_id may repeat or be null.
+ROW = "document_row"
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``ROW``, written once if it was missing so that the numbers stay the same."""
+    return docs if ROW in docs.columns else materialize(docs.withColumn(ROW, F.monotonically_increasing_id()))
+
+
+def _by_row(docs: DataFrame) -> DataFrame:
+    """(doc_id, text) of ``docs`` with the row number as doc_id."""
+    return docs.select(F.col(ROW).alias("doc_id"), "text")
+
+
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without the doc_ids of ``dropped``; rows without doc_id stay."""
-    dropped = materialize(dropped.select("doc_id").distinct())
-    return docs.join(broadcast_if_small(dropped), "doc_id", "left_anti").select(docs.columns)
+    """``docs`` without the rows of ``dropped``."""
+    dropped = materialize(dropped.select(ROW).distinct())
+    return docs.join(broadcast_if_small(dropped), ROW, "left_anti").select(docs.columns)
+
+
+def _all_but_one(docs: DataFrame, copies: DataFrame, stays: Column) -> DataFrame:
+    """The rows of each group but the one that ``stays`` picks, an aggregate of ``ROW`` and doc_id.
+
+    ``copies`` has a row number as doc_id, and as ``head`` that of another row of its group, the
+    same for the whole group.
+    """
+    copies = materialize(copies.select(F.col("doc_id").alias(ROW), "head"))
+    members = copies.unionAll(copies.select(F.col("head").alias(ROW), "head").distinct())
+    members = materialize(docs.select(ROW, F.col("doc_id").cast("long")).join(broadcast_if_small(members), ROW))
+    kept = members.groupBy("head").agg(stays.alias("kept")).select(F.col("kept").getField(ROW).alias(ROW))
+    return members.join(broadcast_if_small(kept), ROW, "left_anti")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without any letter, which are in no language; labels in lang may all be missing."""
+    """Number the rows and drop documents without any letter, which are in no language.
+
+    Labels in lang may all be missing.
+    """
+    docs = docs.withColumn(ROW, F.monotonically_increasing_id())
     model = learn_languages(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
@@ -37,17 +68,23 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the largest doc_id of identical texts."""
-    return _without(docs, exact_duplicates(docs).where("not kept"))
+    docs = _numbered(docs)
+    copies = exact_duplicates(_by_row(docs)).where("not kept").withColumnRenamed("keep_id", "head")
+    return _without(docs, _all_but_one(docs, copies, F.max(F.struct("doc_id", ROW))))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the smallest doc_id of each group linked by 80 % common five-word shingles."""
-    return _without(docs, near_duplicates(docs).where("not kept"))
+    docs = _numbered(docs)
+    copies = near_duplicates(_by_row(docs)).where("not kept").withColumnRenamed("component_id", "head")
+    return _without(docs, _all_but_one(docs, copies, F.min(F.struct(F.isnull("doc_id"), "doc_id", ROW))))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item, exact or lightly edited."""
-    return _without(docs, benchmark_matches(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet")))
+    docs = _numbered(docs)
+    found = benchmark_matches(_by_row(docs), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+    return _without(docs, found.withColumnRenamed("doc_id", ROW))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

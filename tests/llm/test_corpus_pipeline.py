@@ -10,3 +10,17 @@ def test_unlabelled_corpus_keeps_its_texts(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     kept = corpus_pipeline.keep_known_languages(spark, docs, "")
     assert {row.doc_id for row in kept.collect()} == {1, 4}
+
+
+def test_repeated_ids_lose_copies_only(spark):
+    near = " ".join(f"word{n}" for n in range(100))
+    rows = [(1, "one text"), (1, "one text"), (2, "shared text"), (3, "shared text"), (2, "a clean text"),
+            (None, "no id"), (None, "no id"), (None, "one text"),
+            (7, near), (8, near + " end"), (8, "another clean text"), (None, near + " stop")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    exact = corpus_pipeline.drop_exact_copies(spark, docs, "")
+    left = sorted(((row.doc_id, row.text) for row in exact.collect()), key=str)
+    assert left == sorted([(1, "one text"), (3, "shared text"), (2, "a clean text"), (None, "no id"), *rows[8:]], key=str)
+    left = [(row.doc_id, row.text) for row in corpus_pipeline.drop_near_copies(spark, exact, "").collect()]
+    assert sorted(left, key=str) == sorted(
+        [(1, "one text"), (3, "shared text"), (2, "a clean text"), (None, "no id"), rows[8], rows[10]], key=str)
