@@ -3,8 +3,12 @@
 An item's words and a document window of the item's size each take the same random walks:
 at every step the walk writes down its word and stays or moves on by a coin that depends on
 step and word. Walks over similar sequences soon agree again after an edit, so edit distance
-becomes a Hamming distance, and keys of a few sampled steps meet for similar windows. A few dozen
-keys find an edited item almost surely; an exact edit distance then decides.
+becomes a Hamming distance, and keys of a few sampled steps meet for similar windows. An exact
+edit distance then decides.
+
+Keys of long windows rarely survive many edits, so items are embedded in parts of at most
+``PART_WORDS`` words. At least one part has no larger share of edits than the whole item, and its
+keys meet in over 99 % of cases even at the most edits allowed.
 
 An edit changes at most ``SEED_WORDS`` of an item's short runs of words, so a window within the
 allowed edits shares a known number of runs with the benchmark. Only windows that do are
@@ -27,8 +31,9 @@ SIMILARITY = 0.8
 #: Shorter items are common phrases, whose presence says nothing.
 MIN_ITEM_WORDS = 8
 SEED_WORDS = 3
-WALKS, KEYS_PER_WALK, STEPS_PER_KEY = 4, 6, 3
-#: Window sizes grow by this factor; an item uses the nearest.
+PART_WORDS = 32
+WALKS, KEYS_PER_WALK, STEPS_PER_KEY = 12, 6, 3
+#: Window sizes grow by this factor; a part uses the nearest.
 SIZE_GROWTH = 1.15
 #: Items that are sent to the executors at once; a larger benchmark takes several scans.
 ITEMS_PER_SCAN = 20_000
@@ -83,15 +88,21 @@ class Benchmark:
         self.items = [(item, value) for item, value in every if len(value) >= MIN_ITEM_WORDS]
         self.seeds = np.zeros(1 << SEED_BITS, bool)
         self.seeds[ngrams(found, SEED_WORDS)[0] >> np.uint64(64 - SEED_BITS)] = True
+        #: (item number, place in the item, words) of each part.
+        self.parts: list[tuple[int, int, np.ndarray]] = []
         groups: dict[int, list[int]] = {}
-        for number, (_, value) in enumerate(self.items):
-            size = round(SIZE_GROWTH ** round(np.log(len(value)) / np.log(SIZE_GROWTH)))
-            groups.setdefault(size, []).append(number)
+        for number, (_, item) in enumerate(self.items):
+            first = 0
+            for value in np.array_split(item, -(-len(item) // PART_WORDS)):
+                size = round(SIZE_GROWTH ** round(np.log(len(value)) / np.log(SIZE_GROWTH)))
+                groups.setdefault(size, []).append(len(self.parts))
+                self.parts.append((number, first, value))
+                first += len(value)
         self.tables = []
         for size, members in groups.items():
-            lengths = np.array([len(self.items[number][1]) for number in members])
+            lengths = np.array([len(self.parts[part][2]) for part in members])
             firsts = np.cumsum(lengths) - lengths
-            keys = window_keys(np.concatenate([self.items[number][1] for number in members]),
+            keys = window_keys(np.concatenate([self.parts[part][2] for part in members]),
                                firsts, firsts + lengths, size).reshape(-1)
             owner = np.repeat(members, WALKS * KEYS_PER_WALK)
             order = np.argsort(keys, kind="stable")
@@ -120,10 +131,12 @@ class Benchmark:
                 low, high = np.searchsorted(keys, own, "left"), np.searchsorted(keys, own, "right")
                 for window, key in zip(*np.nonzero(high > low)):
                     place = int(at[window])
-                    for number in set(owner[low[window, key]:high[window, key]].tolist()):
-                        pair = int(row[window]), number
-                        first, last = places.get(pair, (place, place))
-                        places[pair] = min(first, place), max(last, place + size)
+                    for owned in set(owner[low[window, key]:high[window, key]].tolist()):
+                        number, offset, _ = self.parts[owned]
+                        pair, begin = (int(row[window]), number), place - offset
+                        end = begin + max(len(self.items[number][1]), offset + size)
+                        first, last = places.get(pair, (begin, end))
+                        places[pair] = min(first, begin), max(last, end)
         return places
 
     def matches(self, found: Words, seeds: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:

@@ -189,6 +189,20 @@ def test_benchmark_matches_survive_edits(spark, none):
     assert benchmark_matches(docs, benchmark.limit(0)).count() == 0
 
 
+def test_long_benchmark_items_at_the_edit_limit(spark):
+    rng = random.Random(12)
+    name = lambda: f"w{rng.randrange(10 ** 6)}"
+    items = [(n, [name() for _ in range(size)]) for n, size in enumerate([60, 150, 300, 500] * 15)]
+    docs = []
+    for item, own in items:
+        changed = set(rng.sample(range(len(own)), allowed_edits(len(own))))
+        edited = [name() if at in changed else word for at, word in enumerate(own)]
+        docs.append((item, " ".join([name() for _ in range(50)] + edited + [name() for _ in range(50)])))
+    found = benchmark_matches(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(
+        [(item, " ".join(own)) for item, own in items], "item_id long, text string")).collect()
+    assert sorted((row.doc_id, row.item_id) for row in found) == [(item, item) for item, _ in items]
+
+
 def test_crc_reads_the_same_bytes(spark):
     ids = np.array([1, 70000], "<u4").tobytes()
     frame = spark.createDataFrame([(ids,)], "ids binary")
