@@ -19,17 +19,19 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cyclestar.llm.textgrams import NOT_ALPHANUMERIC, Words, chunks, mix, ngrams, words
+from cyclestar.llm.textgrams import NOT_ALPHANUMERIC, Words, chunks, mix, ngrams, text_buffer, words
 
 SIMILARITY = 0.8
-#: Shorter items are common phrases, whose presence says nothing.
+#: Shorter items are often common phrases; they are only found unedited, as whole lines or sentences.
 MIN_ITEM_WORDS = 8
+SENTENCE_ENDS = b"\n\r.!?:;"
 SEED_WORDS = 3
 PART_WORDS = 32
 WALKS, KEYS_PER_WALK, STEPS_PER_KEY = 12, 6, 3
@@ -85,6 +87,14 @@ class Benchmark:
     def __init__(self, ids: list[int], texts: list[str | None]):
         found = words(pa.array(texts, pa.string()), lower=True, gaps=NOT_ALPHANUMERIC)
         every = zip(ids, (found.hashes[a:b] for a, b in zip(found.first, found.first[1:])))
+        #: Items under MIN_ITEM_WORDS words: size to hash of all words to item ids.
+        self.short: dict[int, dict[int, list[int]]] = {}
+        for size in range(1, MIN_ITEM_WORDS):
+            hashes, at = ngrams(found, size)
+            row = np.searchsorted(found.first, at, "right") - 1
+            whole = np.diff(found.first)[row] == size
+            for key, number in zip(hashes[whole].tolist(), row[whole].tolist()):
+                self.short.setdefault(size, {}).setdefault(key, []).append(ids[number])
         self.items = [(item, value) for item, value in every if len(value) >= MIN_ITEM_WORDS]
         self.seeds = np.zeros(1 << SEED_BITS, bool)
         self.seeds[ngrams(found, SEED_WORDS)[0] >> np.uint64(64 - SEED_BITS)] = True
@@ -139,6 +149,28 @@ class Benchmark:
                         places[pair] = min(first, begin), max(last, end)
         return places
 
+    def short_matches(self, texts: pa.Array, found: Words) -> Iterator[tuple[int, int, int, int, int]]:
+        """As ``matches``, the first place of each short item that fills whole lines or sentences."""
+        if not self.short or not len(found.hashes):
+            return
+        ends = np.append(0, np.cumsum(np.isin(text_buffer(texts)[0], np.frombuffer(SENTENCE_ENDS, np.uint8))))
+        opens = np.append(True, ends[found.start[1:]] > ends[found.end[:-1]])
+        opens[found.first[:-1][np.diff(found.first) > 0]] = True
+        closes = np.append(opens[1:], True)
+        seen = set()
+        for size, items in self.short.items():
+            hashes, at = ngrams(found, size)
+            whole = opens[at] & closes[at + size - 1]
+            hashes, at = hashes[whole], at[whole]
+            known = np.isin(hashes, np.fromiter(items, np.uint64, len(items)))
+            for key, place in zip(hashes[known].tolist(), at[known].tolist()):
+                row = int(np.searchsorted(found.first, place, "right")) - 1
+                start = place - int(found.first[row])
+                for item_id in items[key]:
+                    if (row, item_id) not in seen:
+                        seen.add((row, item_id))
+                        yield row, item_id, start, start + size, 0
+
     def matches(self, found: Words, seeds: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
         """(row, item_id, start, end, edits) of each item's closest occurrence within the distance."""
         for (row, number), (first, last) in self.candidates(found, seeds).items():
@@ -160,8 +192,9 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``docs`` has doc_id and text, ``benchmark`` item_id and text; other columns are ignored.
     Words are runs of letters and digits, with A-Z as a-z. An item is found where a run of
     words differs from it by at most a fifth of the item's words inserted, dropped or
-    changed; each item is reported once per document, at its closest place. Null texts and
-    items under ``MIN_ITEM_WORDS`` words match nothing. Reads the benchmark immediately.
+    changed; each item is reported once per document, at its closest place. Items under
+    ``MIN_ITEM_WORDS`` words are found only unedited, as whole lines or sentences. Null texts
+    match nothing. Reads the benchmark immediately.
     """
     def search(shared):
         def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -169,11 +202,12 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             for batch in batches:
                 rows = []
                 for start, stop in chunks(batch["text"]):
-                    found = words(batch["text"].slice(start, stop - start), lower=True, gaps=NOT_ALPHANUMERIC)
+                    texts = batch["text"].slice(start, stop - start)
+                    found = words(texts, lower=True, gaps=NOT_ALPHANUMERIC)
                     hashes, at = ngrams(found, SEED_WORDS)
                     seeds = at[items.seeds[hashes >> np.uint64(64 - SEED_BITS)]]
-                    rows += [(batch["doc_id"][start + row].as_py(), *match)
-                             for row, *match in items.matches(found, seeds)]
+                    rows += [(batch["doc_id"][start + row].as_py(), *match) for row, *match in
+                             chain(items.matches(found, seeds), items.short_matches(texts, found))]
                 if rows:
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(column, pa.int64()) for column in zip(*rows)],

@@ -203,6 +203,16 @@ def test_long_benchmark_items_at_the_edit_limit(spark):
     assert sorted((row.doc_id, row.item_id) for row in found) == [(item, item) for item, _ in items]
 
 
+def test_short_benchmark_items_as_whole_sentences(spark):
+    docs = [(1, "Some words. Who wrote Hamlet?\nmore"), (2, "I know who wrote Hamlet and when"), (3, "who wrote hamlet"),
+            (4, "Who wrote\nHamlet"), (5, "Q: Is 2.5 odd? Q: Is 2.5 odd?"), (6, None), (7, "who wrote Hamlet and"),
+            (8, "so who"), (9, "wrote Hamlet")]
+    items = [(1, "Who wrote Hamlet?"), (2, "Is 2.5 odd?"), (3, "?"), (4, None)]
+    found = benchmark_matches(spark.createDataFrame(docs, "doc_id long, text string"),
+                              spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted(map(tuple, found)) == [(1, 1, 2, 5, 0), (3, 1, 0, 3, 0), (4, 1, 0, 3, 0), (5, 2, 1, 5, 0)]
+
+
 def test_crc_reads_the_same_bytes(spark):
     ids = np.array([1, 70000], "<u4").tobytes()
     frame = spark.createDataFrame([(ids,)], "ids binary")
