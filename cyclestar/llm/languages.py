@@ -21,7 +21,6 @@ from cyclestar.llm.textgrams import chunks, text_buffer
 
 GRAM_BITS = 16
 UNIT_WORDS = 4
-MOST_LANGUAGES = 3
 STEPS = 8
 #: Grams overlap, so a unit's likelihood counts every letter about this many times.
 OVERLAP = 4
@@ -105,13 +104,19 @@ def language_shares(model: LanguageModel, texts: pa.Array) -> np.ndarray:
     even = np.full((len(starts), len(model.languages)), 1 / len(model.languages))
     share, _ = _fit(units, starts, even, STEPS)
     rank = np.argsort(np.argsort(-share, axis=1, kind="stable"), axis=1)
-    best, value = share, np.full(len(starts), -np.inf)
-    for size in range(1, min(MOST_LANGUAGES, len(model.languages)) + 1):
-        some = np.where(rank < size, np.maximum(share, 1e-9), 0)
-        some, fit = _fit(units, starts, some / some.sum(axis=1, keepdims=True), STEPS if size > 1 else 0)
-        fit = fit - size * np.log(counts + 1)
-        best = np.where((fit > value)[:, None], some, best)
-        value = np.maximum(fit, value)
+    best, value = share.copy(), np.full(len(starts), -np.inf)
+    for size in range(1, len(model.languages) + 1):
+        # A likelihood is at most 1, so a larger set can only win while its penalty alone is smaller.
+        left = -size * np.log(counts + 1) > value
+        if not left.any():
+            break
+        some = np.where(rank < size, np.maximum(share, 1e-9), 0)[left]
+        some, fit = _fit(units[np.repeat(left, counts)], np.cumsum(counts[left]) - counts[left],
+                         some / some.sum(axis=1, keepdims=True), STEPS if size > 1 else 0)
+        fit = fit - size * np.log(counts[left] + 1)
+        better = fit > value[left]
+        at = np.flatnonzero(left)[better]
+        best[at], value[at] = some[better], fit[better]
     shares[row[starts]] = best
     return shares
 

@@ -38,6 +38,18 @@ def test_languages_and_mixtures(spark):
     assert identify_languages(docs, nothing).where("language <> 'und'").count() == 0
 
 
+def test_text_in_many_languages(spark, monkeypatch):
+    rng = random.Random(6)
+    for name, syllables in {"dd": ["wro", "szy", "cki"], "ee": ["hhu", "qqa", "xxi"], "ff": ["бор", "жен", "лия"]}.items():
+        monkeypatch.setitem(SYLLABLES, name, syllables)
+    known = [(text(rng, name, 80), name) for name in SYLLABLES for _ in range(20)]
+    model = learn_languages(spark.createDataFrame(known, "text string, lang string"))
+    mixed = [(" ".join(text(rng, name, 100) for name in list(SYLLABLES)[:size]), size) for size in range(1, 7)]
+    for row in identify_languages(spark.createDataFrame(mixed, "text string, size int"), model).collect():
+        assert sorted(row.languages) == list(SYLLABLES)[:row.size]
+        assert abs(row.language_share - 1 / row.size) < 0.05
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = random.Random(2)
     bad = ["vorg", "grakk", "zzut"]  # made-up insults
