@@ -42,7 +42,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def _rename(spark: SparkSession, src: str, dst: str) -> None:
+def _rename_folder(spark: SparkSession, src: str, dst: str) -> None:
     fs, s = _fs_path(spark, src)
     _, d = _fs_path(spark, dst)
     if not fs.rename(s, d):
@@ -116,12 +116,12 @@ def write_path_evolve(df: DataFrame, path: str, fmt: str = "parquet") -> T.Struc
         raise
     had_old = path_exists(spark, path)
     if had_old:
-        _rename(spark, path, retired)
+        _rename_folder(spark, path, retired)
     try:
-        _rename(spark, staging, path)
+        _rename_folder(spark, staging, path)
     except Exception:
         if had_old:
-            _rename(spark, retired, path)
+            _rename_folder(spark, retired, path)
         raise
     if had_old:
         delete_own_folder(spark, retired)
@@ -189,18 +189,18 @@ def write_table_overwrite(df: DataFrame, name: str, fmt: str = "parquet") -> Non
         raise
     old = f"{name}__old_{uuid.uuid4().hex[:10]}" if spark.catalog.tableExists(name) else None
     if old:
-        _rename(spark, name, old)
+        _rename_table(spark, name, old)
     try:
-        _rename(spark, staging, name)
+        _rename_table(spark, staging, name)
     except Exception:
         if old:
-            _rename(spark, old, name)
+            _rename_table(spark, old, name)
         raise
     if old:
         spark.sql(f"DROP TABLE {_qualified(old)}")
 
 
-def _rename(spark: SparkSession, table: str, new_name: str) -> None:
+def _rename_table(spark: SparkSession, table: str, new_name: str) -> None:
     spark.sql(f"ALTER TABLE {_qualified(table)} RENAME TO {_qualified(new_name)}")
 
 

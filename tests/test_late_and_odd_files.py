@@ -64,13 +64,13 @@ def test_empty_table_has_a_profile(spark):
 def test_failed_rename_leaves_the_old_table(spark, monkeypatch):
     name = "swap_test_table"
     publish.write_table_overwrite(spark.range(3), name)
-    rename = publish._rename
+    rename = publish._rename_table
 
     def fail_on_staging(session, table, new_name):
         if "__staging_" in table:
             raise RuntimeError("rename failed")
         rename(session, table, new_name)
-    monkeypatch.setattr(publish, "_rename", fail_on_staging)
+    monkeypatch.setattr(publish, "_rename_table", fail_on_staging)
     with pytest.raises(RuntimeError):
         publish.write_table_overwrite(spark.range(5), name)
     assert spark.table(name).count() == 3
