@@ -6,9 +6,11 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cyclestar.config import materialize
+
 #: Bytes of column data that a broadcast side may have.
 BROADCAST_BYTES = 32 << 20
 _PART = 1 << 15
@@ -26,6 +28,22 @@ def broadcast_if_small(side: DataFrame, *variable: str) -> DataFrame:
     return F.broadcast(side) if size <= BROADCAST_BYTES else side
 
 
+def number_rows(rows: DataFrame, name: str, *order: Column) -> DataFrame:
+    """``rows`` with ``name``: each row's place in the given order over the whole table, from 0.
+
+    Rows are dealt by ranges of the order and numbered within each range; only the ranges' row
+    counts are added up in one place. Rows that tie have neighbouring numbers.
+    """
+    dealt = materialize(rows.repartitionByRange(*order).sortWithinPartitions(*order).select(
+        "*", F.spark_partition_id().alias("_range"),
+        F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1).alias("_place")))
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (dealt.groupBy("_range").agg(F.count("*").alias("_rows"))
+                   .select("_range", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_start")))
+    return (dealt.join(F.broadcast(starts), "_range")
+                 .select(*rows.columns, (F.col("_start") + F.col("_place")).alias(name)))
+
+
 def count_vectors(rows: DataFrame, size: int,
                   tally: Callable[[pa.RecordBatch], Iterator[tuple[str, np.ndarray]]]) -> dict[str, np.ndarray]:
     """Total counts per name over all rows; ``tally`` yields a batch's names with the slots to count.

@@ -13,6 +13,7 @@ from cyclestar.llm.exact_duplicates import exact_duplicates
 from cyclestar.llm.gathering import broadcast_if_small
 from cyclestar.llm.languages import identify_languages, learn_languages
 from cyclestar.llm.licences import find_licences, learn_licences
+from cyclestar.llm.mixing import cycled_weights, plan_mix
 from cyclestar.llm.near_duplicates import near_duplicates
 from cyclestar.llm.packing import pack_documents
 from cyclestar.llm.repeated_passages import remove_repeated_passages
@@ -95,3 +96,10 @@ def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every paragraph that names a licence, with its family."""
     docs = documents(spark, data_dir)
     return find_licences(docs, learn_licences(docs))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document a mix of all sources takes, with weights 5, 2 and 1 in turn."""
+    docs = documents(spark, data_dir)
+    plan = plan_mix(docs, cycled_weights(docs, (5, 2, 1)))
+    return plan.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies")
