@@ -78,11 +78,6 @@ def duration_seconds(start: ColumnOrName, end: ColumnOrName) -> Column:
     return epoch_seconds(end) - epoch_seconds(start)
 
 
-def cast_scalar(c: ColumnOrName, data_type: str, strict: bool = False) -> Column:
-    """Cast to ``data_type``; a value that does not convert becomes null unless strict."""
-    return _col(c).cast(data_type) if strict else _col(c).try_cast(data_type)
-
-
 def parse_money(text: ColumnOrName) -> Column:
     """Money text to DECIMAL(10,2): ``$1,234.50`` gives 1234.50, ``abc`` gives null.
 

@@ -12,7 +12,7 @@ runs on HDFS, object stores and local disks.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,6 +42,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def any_path(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file or folder matches a path pattern."""
+    fs, p = _fs_path(spark, pattern)
+    return bool(fs.globStatus(p))
+
+
 def _rename_folder(spark: SparkSession, src: str, dst: str) -> None:
     fs, s = _fs_path(spark, src)
     _, d = _fs_path(spark, dst)
@@ -56,14 +62,6 @@ def delete_own_folder(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
-def list_children(spark: SparkSession, path: str) -> list[str]:
-    """Names of the entries directly under a folder (empty when it is missing)."""
-    fs, p = _fs_path(spark, path)
-    if not fs.exists(p):
-        return []
-    return sorted(s.getPath().getName() for s in fs.listStatus(p))
-
-
 # ---------------------------------------------------------------- path tables
 
 def write_path_create(df: DataFrame, path: str, fmt: str = "parquet") -> None:
@@ -93,24 +91,17 @@ def _fill(df: DataFrame, schema: T.StructType) -> DataFrame:
         for f in schema.fields])
 
 
-def write_path_evolve(df: DataFrame, path: str, fmt: str = "parquet") -> T.StructType:
-    """Replace a path table's rows, merging schemas; the old table survives a failure.
+def write_path_replace(df: DataFrame, path: str, fmt: str = "parquet", partition_by: Sequence[str] = ()) -> None:
+    """Replace everything at ``path`` by new rows as one set of files.
 
-    Columns the stored table has but the new rows lack are kept as nulls and
-    new columns are appended after the stored ones. The rows go to a staging
-    folder beside the table; only after that write succeeds is the old folder
-    moved aside, the staging folder moved in, and the old folder removed.
-    Returns the schema written.
+    The rows go to a staging folder beside the path; only after that write succeeds is the old
+    folder moved aside, the staging folder moved in, and the old folder removed.
     """
     spark = df.sparkSession
-    schema = df.schema
-    if path_exists(spark, path):
-        schema = merged_schema(spark.read.format(fmt).load(path).schema, df.schema)
-    rows = _fill(df, schema)
     token = uuid.uuid4().hex[:12]
     staging, retired = f"{path}.__staging-{token}", f"{path}.__retired-{token}"
     try:
-        rows.write.format(fmt).mode("errorifexists").save(staging)
+        df.write.format(fmt).mode("errorifexists").partitionBy(*partition_by).save(staging)
     except Exception:
         delete_own_folder(spark, staging)
         raise
@@ -125,6 +116,20 @@ def write_path_evolve(df: DataFrame, path: str, fmt: str = "parquet") -> T.Struc
         raise
     if had_old:
         delete_own_folder(spark, retired)
+
+
+def write_path_evolve(df: DataFrame, path: str, fmt: str = "parquet") -> T.StructType:
+    """Replace a path table's rows, merging schemas; the old table survives a failure.
+
+    Columns the stored table has but the new rows lack are kept as nulls and
+    new columns are appended after the stored ones; see :func:`write_path_replace`
+    for the swap. Returns the schema written.
+    """
+    spark = df.sparkSession
+    schema = df.schema
+    if path_exists(spark, path):
+        schema = merged_schema(spark.read.format(fmt).load(path).schema, df.schema)
+    write_path_replace(_fill(df, schema), path, fmt)
     return schema
 
 

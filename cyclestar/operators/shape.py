@@ -9,16 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def project(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
-    """Pick, order and rename columns: ``{source: target}`` in output order."""
-    return df.select(*[F.col(src).alias(dst) for src, dst in mapping.items()])
-
-
-def project_expr(df: DataFrame, expressions: Sequence[str]) -> DataFrame:
-    """Project with SQL expression strings."""
-    return df.selectExpr(*expressions)
-
-
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Cast and order columns by name to ``schema``; missing nullable columns become null.
 

@@ -18,11 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cyclestar import spec
-from cyclestar.config import use_utc
+from cyclestar.config import materialize, use_utc
 from cyclestar.operators import publish, quality
 from cyclestar.operators.shape import conform
 from cyclestar.plans import bikeshare, calendar
-from cyclestar.sources import landing
+from cyclestar.sources import csv_files, landing
 
 ENTITIES = ("riders", "payments", "stations", "trips")
 
@@ -62,9 +62,10 @@ def _count_row(df: DataFrame, **labels: str) -> DataFrame:
 
 # ---------------------------------------------------------------- landing to bronze
 
-def ingest_landing_to_bronze(landing_lines: DataFrame, layout: Layout) -> DataFrame:
+def ingest_landing_to_bronze(landing_lines: DataFrame, layout: Layout, header: bool = True) -> DataFrame:
     """Parse every entity's landing files and overwrite its bronze path table.
 
+    ``header`` tells whether line 1 of each file is a header.
     Returns one row per entity: entity, bronze_rows, rows_with_null (NaN is
     not null), counted from the tables as written.
     """
@@ -72,7 +73,7 @@ def ingest_landing_to_bronze(landing_lines: DataFrame, layout: Layout) -> DataFr
     use_utc(spark)
     stats = []
     for entity in ENTITIES:
-        rows = landing.read_entity(landing_lines, entity).select(*spec.SOURCES[entity].columns)
+        rows = landing.read_entity(landing_lines, entity, header=header).select(*spec.SOURCES[entity].columns)
         path = layout.bronze_path(entity)
         publish.write_path_evolve(rows, path, layout.fmt)
         stored = spark.read.format(layout.fmt).load(path)
@@ -83,6 +84,37 @@ def ingest_landing_to_bronze(landing_lines: DataFrame, layout: Layout) -> DataFr
     return reduce(DataFrame.unionAll, stats)
 
 
+def ingest_csv_folder(spark: SparkSession, root: str, layout: Layout, header: bool = True) -> DataFrame:
+    """Land the files ``landing/<entity>/*.csv`` below ``root`` as the four bronze tables.
+
+    Returns file (its path below ``root``), entity, bronze_rows and rows_with_null for each file
+    with data. If there is no landing file, it raises FileNotFoundError and bronze stays as it was.
+    """
+    use_utc(spark)
+    lines = _lines_of_folder(spark, root)
+    ingest_landing_to_bronze(lines, layout, header)
+    return reduce(DataFrame.unionAll, [_counts_by_file(lines, entity, header) for entity in ENTITIES])
+
+
+def _lines_of_folder(spark: SparkSession, root: str) -> DataFrame:
+    """The lines of all landing files below ``root``; it is an error if there are none."""
+    pattern = f"{csv_files.literal_path(root)}/{landing.LANDING_PREFIX}*/*.csv"
+    if publish.any_path(spark, pattern):
+        lines = materialize(csv_files.read_lines(spark, pattern, root=root)
+                            .where(landing.entity_of("file").isin(*ENTITIES)))
+        if not lines.isEmpty():
+            return lines
+    raise FileNotFoundError(f"no landing files in {root}")
+
+
+def _counts_by_file(lines: DataFrame, entity: str, header: bool) -> DataFrame:
+    rows = landing.read_entity(lines, entity, header=header)
+    any_null = ~quality.complete(rows, spec.SOURCES[entity].columns, nan_is_null=False)
+    return (rows.groupBy("file")
+                .agg(F.count(F.lit(1)).alias("bronze_rows"), F.count_if(any_null).alias("rows_with_null"))
+                .select("file", F.lit(entity).alias("entity"), "bronze_rows", "rows_with_null"))
+
+
 def read_bronze(spark: SparkSession, layout: Layout) -> dict[str, DataFrame]:
     return {e: spark.read.format(layout.fmt).load(layout.bronze_path(e)) for e in ENTITIES}
 
@@ -124,6 +156,18 @@ def declare_gold(spark: SparkSession, layout: Layout) -> list[str]:
     return names
 
 
+def describe_tables(spark: SparkSession, namespace: str) -> DataFrame:
+    """One row per table and column of a namespace, as the catalog has them, with the table's row count."""
+    found = []
+    for table in spark.catalog.listTables(namespace):
+        rows = spark.table(f"{namespace}.{table.name}")
+        columns = [(i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(rows.schema.fields)]
+        described = spark.createDataFrame(columns, "position int, column_name string, data_type string")
+        found.append(described.select(F.lit(table.name).alias("table_name"), "*").crossJoin(
+            rows.agg(F.count(F.lit(1)).alias("row_count"))))
+    return reduce(DataFrame.unionAll, found)
+
+
 #: Declared columns that the source data cannot fill; they stay null.
 OPTIONAL_GOLD = {"fact_payments": {"trip_id"}}
 
@@ -205,7 +249,7 @@ class StrictLoadError(ValueError):
         self.violations = violations
 
 
-def strict_violations(landing_lines: DataFrame) -> DataFrame:
+def strict_violations(landing_lines: DataFrame, header: bool = True) -> DataFrame:
     """Every (line, reason) that breaks the constrained-table rules, all four entities.
 
     Reasons: field_count, bad_value, null_key (empty first field),
@@ -218,7 +262,7 @@ def strict_violations(landing_lines: DataFrame) -> DataFrame:
     for entity in ENTITIES:
         sp = spec.SOURCES[entity]
         lines = landing.field_count_and_value_checks(
-            landing.strict_fields(landing_lines, entity), entity)
+            landing.strict_fields(landing_lines, entity, header=header), entity, spec.strict_table(sp))
         key = F.get(F.col("fields"), 0)
         lines = lines.withColumn("key", key)
         dup_keys = (lines.where(F.col("key") != "").groupBy("key")
@@ -240,20 +284,21 @@ def strict_violations(landing_lines: DataFrame) -> DataFrame:
 
 
 def strict_load(landing_lines: DataFrame, namespace: str, location: str | None = None,
-                fmt: str = "parquet") -> dict[str, str]:
+                fmt: str = "parquet", header: bool = True) -> dict[str, str]:
     """Publish tables rider, payment, station and trip only if no line breaks a rule.
 
     All four entities are staged and checked before anything is written; on
     any violation :class:`StrictLoadError` is raised and every target stays as
-    it was. Returns the published table names.
+    it was. Values are stored as they were written: amounts keep all their decimals.
+    Returns the published table names.
     """
     spark = landing_lines.sparkSession
     use_utc(spark)
-    violations = strict_violations(landing_lines)
+    violations = strict_violations(landing_lines, header)
     if violations.limit(1).count() > 0:
         raise StrictLoadError(violations)
-    staged = {e: landing.strict_typed_rows(landing_lines, e).select(*spec.SOURCES[e].columns)
-              for e in ENTITIES}
+    staged = {e: landing.strict_typed_rows(landing_lines, e, header=header, table=spec.strict_table(spec.SOURCES[e]))
+                        .select(*spec.SOURCES[e].columns) for e in ENTITIES}
     publish.ensure_namespace(spark, namespace, location)
     names = {}
     for entity, df in staged.items():
@@ -261,3 +306,9 @@ def strict_load(landing_lines: DataFrame, namespace: str, location: str | None =
         publish.write_table_overwrite(df, name, fmt)
         names[entity] = name
     return names
+
+
+def strict_load_folder(spark: SparkSession, root: str, namespace: str, location: str | None = None,
+                       header: bool = True) -> dict[str, str]:
+    """:func:`strict_load` of the files ``landing/<entity>/*.csv`` below ``root``."""
+    return strict_load(_lines_of_folder(spark, root), namespace, location, header=header)

@@ -28,6 +28,11 @@ from cyclestar.spec import TableSpec
 STORE = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
 
 
+def literal_path(path: str) -> str:
+    """A folder's path without trailing slash, in which no character acts as a pattern."""
+    return re.sub(r"([\\\[\]{}*?])", r"\\\1", path.rstrip("/"))
+
+
 def read_csv(spark: SparkSession, path: str, table: TableSpec, header: bool = True) -> DataFrame:
     """Typed rows of comma-separated files under ``path`` with the table's declared schema."""
     return (spark.read.schema(table.schema)

@@ -1,7 +1,8 @@
 """Reading landing CSV files held as lines: typed (permissive) and strict readers.
 
 Landing files arrive as rows of ``(file, line_no, line)``. Files live under
-``<prefix><entity>/``; line 1 of each file is its header. Both readers are
+``<prefix><entity>/``; line 1 of each file is its header, unless ``header`` is
+false and every line is data. Both readers are
 pure column expressions over those rows, so they scale with the number of
 lines and never bring a file to the driver.
 
@@ -45,20 +46,20 @@ def entity_of(file: Column | str = "file") -> Column:
     return F.element_at(F.split(f, "/"), -2)
 
 
-def entity_lines(landing: DataFrame, entity: str, prefix: str = LANDING_PREFIX) -> DataFrame:
+def entity_lines(landing: DataFrame, entity: str, prefix: str = LANDING_PREFIX, header: bool = True) -> DataFrame:
     """Data lines of one entity's files: header lines skipped, raw text kept.
 
     The file-prefix filter is pushed into the Parquet scan.
     """
     if entity not in spec.SOURCES:
         raise ValueError(f"unknown entity {entity!r}")
-    return landing.where(F.col("file").startswith(f"{prefix}{entity}/")
-                         & (F.col("line_no") != 1))
+    lines = landing.where(F.col("file").startswith(f"{prefix}{entity}/"))
+    return lines.where(F.col("line_no") != 1) if header else lines
 
 
-def data_lines(landing: DataFrame, entity: str, prefix: str = LANDING_PREFIX) -> DataFrame:
+def data_lines(landing: DataFrame, entity: str, prefix: str = LANDING_PREFIX, header: bool = True) -> DataFrame:
     """Entity lines with a trailing carriage return removed and empty lines dropped."""
-    lines = entity_lines(landing, entity, prefix).withColumn(
+    lines = entity_lines(landing, entity, prefix, header).withColumn(
         "line", F.regexp_replace("line", "\r$", ""))
     return lines.where(F.col("line") != "")
 
@@ -89,24 +90,24 @@ def _typed(text: Column, data_type: T.DataType) -> Column:
     return text
 
 
-def fields(landing: DataFrame, entity: str, prefix: str = LANDING_PREFIX) -> DataFrame:
+def fields(landing: DataFrame, entity: str, prefix: str = LANDING_PREFIX, header: bool = True) -> DataFrame:
     """``file``, ``line_no`` and the entity's fields as unquoted text (empty is null)."""
     sp = spec.SOURCES[entity]
     n = len(sp.columns)
-    parsed = data_lines(landing, entity, prefix).select(
+    parsed = data_lines(landing, entity, prefix, header).select(
         "file", "line_no", split_quoted("line", n).alias("__f"))
     return parsed.select("file", "line_no", *[
         F.nullif(F.col(f"__f.f{i}"), F.lit("")).alias(c) for i, c in enumerate(sp.columns)])
 
 
-def read_entity(landing: DataFrame, entity: str, prefix: str = LANDING_PREFIX) -> DataFrame:
+def read_entity(landing: DataFrame, entity: str, prefix: str = LANDING_PREFIX, header: bool = True) -> DataFrame:
     """One typed row per data line of an entity's files, with ``file`` and ``line_no``.
 
     Columns bind by position to the entity's declared schema; invalid values
     become null and the rest of the row is kept.
     """
     sp = spec.SOURCES[entity]
-    text = fields(landing, entity, prefix)
+    text = fields(landing, entity, prefix, header)
     return text.select("file", "line_no", *[
         _typed(F.col(f.name), f.dataType).cast(f.dataType).alias(f.name)
         for f in sp.schema.fields])
@@ -127,14 +128,14 @@ def _strict_valid(text: Column, data_type: T.DataType) -> Column:
     if isinstance(data_type, T.DecimalType):
         plain = F.regexp_replace(text, r"\$", "")
         return plain.rlike(STRICT_DECIMAL) & plain.try_cast(data_type).isNotNull()
-    if isinstance(data_type, T.FloatType):
+    if isinstance(data_type, (T.FloatType, T.DoubleType)):
         return text.rlike(STRICT_FLOAT)
     return F.lit(True)
 
 
-def strict_fields(landing: DataFrame, entity: str, prefix: str = LANDING_PREFIX) -> DataFrame:
+def strict_fields(landing: DataFrame, entity: str, prefix: str = LANDING_PREFIX, header: bool = True) -> DataFrame:
     """Every data line split on every comma, header skipped, blank lines kept."""
-    return entity_lines(landing, entity, prefix).select(
+    return entity_lines(landing, entity, prefix, header).select(
         F.lit(entity).alias("entity"), "file", "line_no", "line",
         F.split("line", ",", -1).alias("fields"))
 
@@ -143,9 +144,9 @@ def _field(i: int) -> Column:
     return F.get(F.col("fields"), i)
 
 
-def field_count_and_value_checks(lines: DataFrame, entity: str) -> DataFrame:
-    """Adds ``count_ok`` and ``values_ok`` for the strict entity rules."""
-    sp = spec.SOURCES[entity]
+def field_count_and_value_checks(lines: DataFrame, entity: str, table: spec.TableSpec | None = None) -> DataFrame:
+    """Adds ``count_ok`` and ``values_ok`` for the strict entity rules; ``table`` may hold wider types."""
+    sp = table or spec.SOURCES[entity]
     n = len(sp.columns)
     value_tests = []
     for i, f in enumerate(sp.schema.fields):
@@ -174,10 +175,11 @@ class StrictReadError(ValueError):
         self.violations = violations
 
 
-def strict_typed_rows(landing: DataFrame, entity: str, prefix: str = LANDING_PREFIX) -> DataFrame:
+def strict_typed_rows(landing: DataFrame, entity: str, prefix: str = LANDING_PREFIX, header: bool = True,
+                      table: spec.TableSpec | None = None) -> DataFrame:
     """The typed rows of a strict read; callers check violations first."""
-    sp = spec.SOURCES[entity]
-    lines = strict_fields(landing, entity, prefix)
+    sp = table or spec.SOURCES[entity]
+    lines = strict_fields(landing, entity, prefix, header)
     cols = []
     for i, f in enumerate(sp.schema.fields):
         v = F.nullif(_field(i), F.lit(""))
@@ -186,9 +188,9 @@ def strict_typed_rows(landing: DataFrame, entity: str, prefix: str = LANDING_PRE
         elif isinstance(f.dataType, T.BooleanType):
             v = F.lower(v).isin("true", "t", "yes", "1")
             v = F.when(F.nullif(_field(i), F.lit("")).isNotNull(), v)
-        elif isinstance(f.dataType, T.FloatType):
-            v = F.when(F.lower(v) == "nan", F.lit(float("nan")).cast("float")).otherwise(
-                v.try_cast("float"))
+        elif isinstance(f.dataType, (T.FloatType, T.DoubleType)):
+            v = F.when(F.lower(v) == "nan", F.lit(float("nan")).cast(f.dataType)).otherwise(
+                v.try_cast(f.dataType))
         else:
             v = v.try_cast(f.dataType)
         cols.append(v.cast(f.dataType).alias(f.name))

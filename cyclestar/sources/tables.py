@@ -1,4 +1,4 @@
-"""Reading stored tables: Parquet folders of source tables, path tables, catalog tables."""
+"""Reading the source tables of a data folder."""
 
 from __future__ import annotations
 
@@ -12,13 +12,3 @@ def read_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     Parquet reader (pushed filters, pruned read schema).
     """
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
-
-
-def read_path(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Current contents of a path table with its stored schema."""
-    return spark.read.format(fmt).load(path)
-
-
-def read_table(spark: SparkSession, name: str) -> DataFrame:
-    """A catalog table by (qualified) name."""
-    return spark.table(name)

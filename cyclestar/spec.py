@@ -71,6 +71,13 @@ SOURCES: dict[str, TableSpec] = {s.name: s for s in (RIDERS, PAYMENTS, STATIONS,
 STRICT_TABLE_NAMES = {"riders": "rider", "payments": "payment", "stations": "station",
                       "trips": "trip"}
 
+def strict_table(source: TableSpec) -> TableSpec:
+    """The constrained table of an entity, with types wide enough to keep each accepted value as it is."""
+    wider = {MONEY: T.DecimalType(38, 18), FLOAT: DOUBLE}
+    columns = [(f.name, wider.get(f.dataType, f.dataType)) for f in source.schema.fields]
+    return TableSpec(STRICT_TABLE_NAMES[source.name], _schema(*columns), source.key, source.optional, source.max_lengths)
+
+
 HOLIDAYS = TableSpec("holidays", _schema(("date", D), ("name", S)), key=("date",))
 
 # Gold star schema as declared. Ids stay 64-bit like their sources; the
