@@ -21,7 +21,8 @@ EARTH_RADIUS_KM = 6371.0
 INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?\z"
-MONEY_TEXT = r"^[+-]?(0*[0-9]{1,8}(\.[0-9]{0,2})?|\.[0-9]{1,2})\z"
+MONEY_TEXT = r"^[+-]?([0-9]+(\.[0-9]{0,2})?|\.[0-9]{1,2})\z"
+PLAIN_MONEY_TEXT = r"^[+-]?([0-9]{1,8}(\.[0-9]{0,2})?|\.[0-9]{1,2})\z"
 FLOAT_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
@@ -85,13 +86,13 @@ def parse_money(text: ColumnOrName) -> Column:
     optional sign and at most two fraction digits that fits DECIMAL(10,2).
     """
     cleaned = F.regexp_replace(_col(text), r"[$,]", "")
-    return plain_money(cleaned)
+    return F.when(cleaned.rlike(MONEY_TEXT), cleaned.try_cast("decimal(10,2)"))
 
 
 def plain_money(text: ColumnOrName) -> Column:
-    """A plain decimal below 10**8 with at most two fraction digits, else null."""
+    """A plain decimal of at most eight integer and two fraction digits, else null."""
     text = _col(text)
-    return F.when(text.rlike(MONEY_TEXT), text.try_cast("decimal(10,2)"))
+    return F.when(text.rlike(PLAIN_MONEY_TEXT), text.try_cast("decimal(10,2)"))
 
 
 def parse_integer(text: ColumnOrName) -> Column:

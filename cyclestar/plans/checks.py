@@ -223,15 +223,16 @@ FROM current_trips WHERE duration <= 0 OR duration > 86400"""
 
 
 def trips_outside_account_period(trips: DataFrame, riders: DataFrame) -> DataFrame:
-    """Current trips dated before the rider's account start or after its end."""
+    """Current trips dated before the rider's account start or after its end, one row per issue.
+
+    A trip has both when the account ends before it starts and the trip lies between.
+    """
     r = riders.select("rider_id", "account_start_date", "account_end_date")
     d = F.to_date("start_at")
-    issue = (F.when(d < F.col("account_start_date"), "before_start")
-              .when(F.col("account_end_date").isNotNull() & (d > F.col("account_end_date")),
-                    "after_end"))
+    issues = F.array_compact(F.array(F.when(d < F.col("account_start_date"), "before_start"),
+                                     F.when(d > F.col("account_end_date"), "after_end")))
     return (trips.join(r, "rider_id", "inner")
-                 .select("trip_id", "rider_id", d.alias("trip_date"), issue.alias("issue"))
-                 .where(F.col("issue").isNotNull()))
+                 .select("trip_id", "rider_id", d.alias("trip_date"), F.explode(issues).alias("issue")))
 
 
 def trips_outside_account_period_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -240,12 +241,10 @@ def trips_outside_account_period_job(spark: SparkSession, data_dir: str) -> Data
 
 
 TRIPS_OUTSIDE_ACCOUNT_PERIOD_SQL = f"""WITH {CURRENT_TRIPS}, {RIDER_ROWS},
-j AS (SELECT t.trip_id, t.rider_id, CAST(t.start_at AS DATE) AS trip_date,
-             CASE WHEN CAST(t.start_at AS DATE) < r.account_start_date THEN 'before_start'
-                  WHEN r.account_end_date IS NOT NULL AND CAST(t.start_at AS DATE) > r.account_end_date
-                  THEN 'after_end' END AS issue
+j AS (SELECT t.trip_id, t.rider_id, CAST(t.start_at AS DATE) AS trip_date, account_start_date AS s, account_end_date AS e
       FROM current_trips t JOIN rider_rows r ON r.rider_id = t.rider_id)
-SELECT * FROM j WHERE issue IS NOT NULL"""
+SELECT trip_id, rider_id, trip_date, 'before_start' AS issue FROM j WHERE trip_date < s
+UNION ALL SELECT trip_id, rider_id, trip_date, 'after_end' FROM j WHERE trip_date > e"""
 
 
 def overlapping_trips_per_rider(trips: DataFrame, bucket_seconds: int = 3600) -> DataFrame:

@@ -80,13 +80,18 @@ def trips_to_bronze(spark: SparkSession, landing_folder: str, bronze_path: str,
 
 # ---------------------------------------------------------------- hourly departures
 
-def hourly_departures(spark: SparkSession, trips_folder: str, out_root: str, checkpoint: str,
+HOURLY_SCHEMA = T.StructType([T.StructField("start_station_id", T.StringType()),
+                              T.StructField("window_start", T.TimestampNTZType()),
+                              T.StructField("departures", T.LongType())])
+
+
+def hourly_departures(spark: SparkSession, trips_folder: str, out_path: str, checkpoint: str,
                       lateness: str = "73 hours", files_per_trigger: int = 1) -> DataFrame:
     """Departures per start station and hour, counting rides up to ``lateness`` late.
 
-    State is bounded by the event-time watermark: an hour's counter is dropped
-    once the watermark passes its end. Each micro-batch's updated counters are
-    stored under its batch id; the result keeps each hour's last update.
+    State is bounded by the event-time watermark: once it passes an hour's end, the hour is
+    appended to the table at ``out_path``, once and for all, and leaves the state. Returns these
+    final hours together with those that later arrivals could still change (:func:`open_hours`).
     """
     use_utc(spark)
     trips = arrivals(spark, trips_folder, spec.TRIPS.schema, files_per_trigger)
@@ -98,20 +103,17 @@ def hourly_departures(spark: SparkSession, trips_folder: str, out_root: str, che
                     .select("start_station_id",
                             F.col("w.start").cast("timestamp_ntz").alias("window_start"),
                             "departures"))
-    root = out_root.rstrip("/")
-    _drain(counts.writeStream.outputMode("update")
-                 .foreachBatch(lambda df, n: _write_batch(df, root, n)), checkpoint)
-    return latest_counts(spark, root)
+    _drain(counts.writeStream.format("parquet").outputMode("append").option("path", out_path), checkpoint)
+    return spark.read.schema(HOURLY_SCHEMA).parquet(out_path).unionByName(open_hours(spark, checkpoint))
 
 
-def latest_counts(spark: SparkSession, root: str) -> DataFrame:
-    schema = T.StructType([T.StructField("start_station_id", T.StringType()),
-                           T.StructField("window_start", T.TimestampNTZType()),
-                           T.StructField("departures", T.LongType())])
-    rows = _batches(spark, root, schema)
-    w = Window.partitionBy("start_station_id", "window_start").orderBy(F.col("batch_id").desc())
-    return (rows.withColumn("__rn", F.row_number().over(w)).where("__rn = 1")
-                .select("start_station_id", "window_start", "departures"))
+def open_hours(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The counts that a stopped :func:`hourly_departures` holds in its state, as of its last batch."""
+    state = spark.read.format("statestore").load(checkpoint)
+    return state.select(F.col("key").getField(state.schema["key"].dataType.names[0]).alias("start_station_id"),
+                        F.col("key").getField(state.schema["key"].dataType.names[1])["start"]
+                         .cast("timestamp_ntz").alias("window_start"),
+                        F.col("value").getField(state.schema["value"].dataType.names[0]).alias("departures"))
 
 
 # ---------------------------------------------------------------- first arrival per trip
@@ -196,13 +198,46 @@ def late_trip_rows(spark: SparkSession, landing_folder: str, out_root: str, chec
 
 # ---------------------------------------------------------------- running spend
 
+SPEND_SCHEMA = T.StructType([T.StructField("rider_id", T.LongType()),
+                             T.StructField("payments", T.LongType()),
+                             T.StructField("spend", T.DecimalType(20, 2))])
+
+
+def keyed_rows(spark: SparkSession, root: str, schema: T.StructType, before: int | None = None) -> DataFrame:
+    """The rows of a table written by :func:`_upsert`, one per key, with their ``bucket``.
+
+    ``before`` leaves out a batch and those after it.
+    """
+    stored = _batches(spark, root, T.StructType([*schema.fields, T.StructField("bucket", T.IntegerType())]))
+    stored = stored if before is None else stored.where(F.col("batch_id") < before)
+    current = stored.groupBy("bucket").agg(F.max("batch_id").alias("batch_id"))
+    return stored.join(F.broadcast(current), ["bucket", "batch_id"], "left_semi").drop("batch_id")
+
+
+def _upsert(updates: DataFrame, batch_id: int, root: str, schema: T.StructType, key: str, buckets: int) -> None:
+    """Put new rows in the place of those with the same key.
+
+    Keys are dealt to ``buckets``. A batch writes each bucket that it changes anew, into its own
+    folder, and the last such copy of a bucket counts, so a retried batch changes nothing.
+    """
+    spark = updates.sparkSession
+    updates = updates.withColumn("bucket", F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")).persist()
+    changed = [row.bucket for row in updates.select("bucket").distinct().collect()]
+    if changed:
+        kept = (keyed_rows(spark, root, schema, batch_id).where(F.col("bucket").isin(*changed))
+                .join(updates.select(key), key, "left_anti"))
+        (kept.unionByName(updates).repartition("bucket").write.mode("overwrite").partitionBy("bucket")
+             .parquet(f"{root}/batch_id={batch_id}"))
+    updates.unpersist()
+
+
 def rider_spend_totals(spark: SparkSession, payments_folder: str, out_root: str,
-                       checkpoint: str, files_per_trigger: int = 1) -> DataFrame:
+                       checkpoint: str, files_per_trigger: int = 1, buckets: int = 16) -> DataFrame:
     """Running payments and spend per rider, each payment_id counted once.
 
-    Repeats are dropped by the streaming de-duplication state (payment ids
-    are the key); totals are a streaming aggregate whose updated rows are
-    stored per micro-batch, and the result keeps each rider's last update.
+    Repeats are dropped by the streaming de-duplication state (payment ids are the key); totals
+    are a streaming aggregate, and each micro-batch puts its changed totals into a table keyed by
+    rider. ``buckets`` should grow with the riders, as a batch rewrites those it touches.
     """
     use_utc(spark)
     pays = arrivals(spark, payments_folder, spec.PAYMENTS.schema, files_per_trigger)
@@ -212,12 +247,6 @@ def rider_spend_totals(spark: SparkSession, payments_folder: str, out_root: str,
                    .agg(F.count(F.lit(1)).alias("payments"),
                         F.sum("amount").cast("decimal(20,2)").alias("spend")))
     root = out_root.rstrip("/")
-    _drain(totals.writeStream.outputMode("update")
-                 .foreachBatch(lambda df, n: _write_batch(df, root, n)), checkpoint)
-    schema = T.StructType([T.StructField("rider_id", T.LongType()),
-                           T.StructField("payments", T.LongType()),
-                           T.StructField("spend", T.DecimalType(20, 2))])
-    rows = _batches(spark, root, schema)
-    w = Window.partitionBy("rider_id").orderBy(F.col("batch_id").desc())
-    return (rows.withColumn("__rn", F.row_number().over(w)).where("__rn = 1")
-                .select("rider_id", "payments", "spend"))
+    _drain(totals.writeStream.outputMode("update").foreachBatch(
+        lambda rows, batch: _upsert(rows, batch, root, SPEND_SCHEMA, "rider_id", buckets)), checkpoint)
+    return keyed_rows(spark, root, SPEND_SCHEMA).drop("bucket")

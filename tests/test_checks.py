@@ -75,3 +75,14 @@ def test_chains_do_not_depend_on_chunking(spark, sf01, chunk):
     got = sorted(c.rider_trip_chains(trips, chunk=chunk).collect())
     assert got == sorted(c.rider_trip_chains(trips, chunk="minute").collect())
     assert len(got) > 0
+
+
+def test_account_that_ends_before_it_starts(spark):
+    """Rides between the end and the start of such an account break both rules."""
+    riders = spark.createDataFrame([(1, dt.date(2022, 6, 1), dt.date(2022, 5, 1)), (2, dt.date(2022, 1, 1), None)],
+                                   "rider_id long, account_start_date date, account_end_date date")
+    rides = [("a", 1, 4, 30), ("b", 1, 5, 15), ("c", 1, 6, 2), ("d", 2, 6, 2)]
+    trips = spark.createDataFrame([(trip, rider, dt.datetime(2022, month, day)) for trip, rider, month, day in rides],
+                                  "trip_id string, rider_id long, start_at timestamp_ntz")
+    found = sorted((row.trip_id, row.issue) for row in c.trips_outside_account_period(trips, riders).collect())
+    assert found == [("a", "before_start"), ("b", "after_end"), ("b", "before_start"), ("c", "after_end")]
