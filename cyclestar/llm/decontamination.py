@@ -7,19 +7,20 @@ becomes a Hamming distance, and keys of a few sampled steps meet for similar win
 edit distance then decides.
 
 Keys of long windows rarely survive many edits, so items are embedded in parts of at most
-``PART_WORDS`` words. At least one part has no larger share of edits than the whole item, and its
-keys meet in over 99 % of cases even at the most edits allowed.
+``PART_WORDS`` words. At least one part has no larger share of edits than the whole item. For each
+part size the walks are repeated until their keys meet in ``RECALL`` of cases even at the most
+edits allowed.
 
 An edit changes at most ``SEED_WORDS`` of an item's short runs of words, so a window within the
 allowed edits shares a known number of runs with the benchmark. Only windows that do are
-embedded; nothing within the allowed distance is lost by it.
+embedded; nothing within the allowed distance is lost by it. Items too short for such runs are
+cut into one piece more than the edits allowed: one piece is intact, and it is looked up as it is.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
-from itertools import chain
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -29,12 +30,14 @@ from pyspark.sql import functions as F
 from cyclestar.llm.textgrams import NOT_ALPHANUMERIC, Words, chunks, mix, ngrams, text_buffer, words
 
 SIMILARITY = 0.8
-#: Shorter items are often common phrases; they are only found unedited, as whole lines or sentences.
+#: Shorter items are often common phrases, which a caller may want to judge by ``whole``.
 MIN_ITEM_WORDS = 8
 SENTENCE_ENDS = b"\n\r.!?:;"
 SEED_WORDS = 3
 PART_WORDS = 32
-WALKS, KEYS_PER_WALK, STEPS_PER_KEY = 12, 6, 3
+MOST_WALKS, KEYS_PER_WALK, STEPS_PER_KEY = 24, 6, 3
+#: Share of parts that must be found at the most edits allowed; walks are tried out on ``TRIALS`` parts.
+RECALL, TRIALS = 0.97, 500
 #: Window sizes grow by this factor; a part uses the nearest.
 SIZE_GROWTH = 1.15
 #: Items that are sent to the executors at once; a larger benchmark takes several scans.
@@ -47,13 +50,13 @@ def allowed_edits(size: int) -> int:
     return int((1 - SIMILARITY) * size + 1e-9)
 
 
-def window_keys(values: np.ndarray, starts: np.ndarray, stops: np.ndarray, size: int) -> np.ndarray:
+def window_keys(values: np.ndarray, starts: np.ndarray, stops: np.ndarray, size: int, walks: int) -> np.ndarray:
     """Keys, one column each, of the windows of ``size`` words at ``starts``, cut at ``stops``."""
     rng = np.random.default_rng(size)
-    picks = rng.integers(0, 3 * size // 2, (WALKS, KEYS_PER_WALK, STEPS_PER_KEY))
+    picks = rng.integers(0, 3 * size // 2, (MOST_WALKS, KEYS_PER_WALK, STEPS_PER_KEY))
     stops = np.minimum(stops, starts + size)
-    keys = np.empty((len(starts), WALKS * KEYS_PER_WALK), np.uint64)
-    for walk in range(WALKS):
+    keys = np.empty((len(starts), walks * KEYS_PER_WALK), np.uint64)
+    for walk in range(walks):
         trace = np.zeros((picks[walk].max() + 1, len(starts)), np.uint64)
         at = starts.copy()
         for step in range(len(trace)):
@@ -68,6 +71,28 @@ def window_keys(values: np.ndarray, starts: np.ndarray, stops: np.ndarray, size:
     return keys
 
 
+@lru_cache(maxsize=None)
+def walks_needed(words_in_part: int, size: int) -> int:
+    """Walks after which ``RECALL`` of random parts share a key with their most edited versions."""
+    rng = np.random.default_rng(words_in_part)
+    parts = [rng.integers(1 << 60, size=words_in_part) for _ in range(TRIALS)]
+    edited = []
+    for part in parts:
+        for _ in range(allowed_edits(words_in_part)):
+            at, new = rng.integers(len(part)), rng.integers(1 << 60)
+            part = [np.insert(part, at, new), np.delete(part, at), np.append(np.append(part[:at], new), part[at + 1:])][
+                rng.integers(3)]
+        edited.append(part)
+    keys = []
+    for values in (parts, edited):
+        stops = np.cumsum([len(value) for value in values])
+        starts = np.append(0, stops[:-1])
+        keys.append(window_keys(np.concatenate(values).astype(np.uint64), starts, stops, size, MOST_WALKS))
+    met = (keys[0] == keys[1]).reshape(TRIALS, MOST_WALKS, KEYS_PER_WALK).any(2)
+    enough = np.logical_or.accumulate(met, axis=1).mean(0) >= RECALL
+    return int(np.argmax(enough)) + 1 if enough.any() else MOST_WALKS
+
+
 def edit_distances(item: np.ndarray, text: np.ndarray, anywhere: bool = True) -> np.ndarray:
     """Least word edits between ``item`` and a piece of ``text`` that ends before each position.
 
@@ -86,22 +111,28 @@ class Benchmark:
 
     def __init__(self, ids: list[int], texts: list[str | None]):
         found = words(pa.array(texts, pa.string()), lower=True, gaps=NOT_ALPHANUMERIC)
-        every = zip(ids, (found.hashes[a:b] for a, b in zip(found.first, found.first[1:])))
-        #: Items under MIN_ITEM_WORDS words: size to hash of all words to item ids.
-        self.short: dict[int, dict[int, list[int]]] = {}
-        for size in range(1, MIN_ITEM_WORDS):
-            hashes, at = ngrams(found, size)
-            row = np.searchsorted(found.first, at, "right") - 1
-            whole = np.diff(found.first)[row] == size
-            for key, number in zip(hashes[whole].tolist(), row[whole].tolist()):
-                self.short.setdefault(size, {}).setdefault(key, []).append(ids[number])
-        self.items = [(item, value) for item, value in every if len(value) >= MIN_ITEM_WORDS]
+        self.items = [(item, found.hashes[a:b]) for item, a, b in zip(ids, found.first, found.first[1:]) if b > a]
+        #: Pieces of short items by size: sorted hashes, and the (item number, place in the item) of each.
+        self.pieces: dict[int, tuple[np.ndarray, list[tuple[int, int]]]] = {}
+        pieces: dict[int, list[tuple[int, int, int]]] = {}
+        for number, (_, item) in enumerate(self.items):
+            if len(item) < MIN_ITEM_WORDS:
+                first = 0
+                for value in np.array_split(item, allowed_edits(len(item)) + 1):
+                    alone = Words(value, np.array([0, len(value)]), value, value)
+                    pieces.setdefault(len(value), []).append((int(ngrams(alone, len(value))[0][0]), number, first))
+                    first += len(value)
+        for size, owned in pieces.items():
+            owned.sort()
+            self.pieces[size] = np.array([key for key, *_ in owned], np.uint64), [place for _, *place in owned]
         self.seeds = np.zeros(1 << SEED_BITS, bool)
         self.seeds[ngrams(found, SEED_WORDS)[0] >> np.uint64(64 - SEED_BITS)] = True
         #: (item number, place in the item, words) of each part.
         self.parts: list[tuple[int, int, np.ndarray]] = []
         groups: dict[int, list[int]] = {}
         for number, (_, item) in enumerate(self.items):
+            if len(item) < MIN_ITEM_WORDS:
+                continue
             first = 0
             for value in np.array_split(item, -(-len(item) // PART_WORDS)):
                 size = round(SIZE_GROWTH ** round(np.log(len(value)) / np.log(SIZE_GROWTH)))
@@ -112,19 +143,20 @@ class Benchmark:
         for size, members in groups.items():
             lengths = np.array([len(self.parts[part][2]) for part in members])
             firsts = np.cumsum(lengths) - lengths
+            walks = max(walks_needed(n, size) for n in set(lengths.tolist()))
             keys = window_keys(np.concatenate([self.parts[part][2] for part in members]),
-                               firsts, firsts + lengths, size).reshape(-1)
-            owner = np.repeat(members, WALKS * KEYS_PER_WALK)
+                               firsts, firsts + lengths, size, walks).reshape(-1)
+            owner = np.repeat(members, walks * KEYS_PER_WALK)
             order = np.argsort(keys, kind="stable")
             runs = min(n - SEED_WORDS + 1 - SEED_WORDS * allowed_edits(n) for n in lengths.tolist())
             reach = max(lengths.max() - size, 0) + allowed_edits(int(lengths.max()))
-            self.tables.append((size, max(runs, 1), int(reach), keys[order], owner[order]))
+            self.tables.append((size, walks, max(runs, 1), int(reach), keys[order], owner[order]))
 
     def candidates(self, found: Words, seeds: np.ndarray) -> dict[tuple[int, int], tuple[int, int]]:
         """Places to compare: (row, item number) to the range of words where their keys meet."""
-        places: dict[tuple[int, int], tuple[int, int]] = {}
+        places = self.intact_pieces(found)
         cuts = np.searchsorted(seeds, found.first)
-        for size, runs, reach, keys, owner in self.tables:
+        for size, walks, runs, reach, keys, owner in self.tables:
             starts, rows = [], []
             for row in np.flatnonzero(np.diff(cuts) >= runs).tolist():
                 own = seeds[cuts[row]:cuts[row + 1]]
@@ -137,7 +169,7 @@ class Benchmark:
             starts, rows = np.concatenate(starts), np.concatenate(rows)
             for part in range(0, len(starts), WINDOWS_AT_ONCE):
                 at, row = starts[part:part + WINDOWS_AT_ONCE], rows[part:part + WINDOWS_AT_ONCE]
-                own = window_keys(found.hashes, at, found.first[row + 1], size)
+                own = window_keys(found.hashes, at, found.first[row + 1], size, walks)
                 low, high = np.searchsorted(keys, own, "left"), np.searchsorted(keys, own, "right")
                 for window, key in zip(*np.nonzero(high > low)):
                     place = int(at[window])
@@ -149,30 +181,27 @@ class Benchmark:
                         places[pair] = min(first, begin), max(last, end)
         return places
 
-    def short_matches(self, texts: pa.Array, found: Words) -> Iterator[tuple[int, int, int, int, int]]:
-        """As ``matches``, the first place of each short item that fills whole lines or sentences."""
-        if not self.short or not len(found.hashes):
-            return
-        ends = np.append(0, np.cumsum(np.isin(text_buffer(texts)[0], np.frombuffer(SENTENCE_ENDS, np.uint8))))
-        opens = np.append(True, ends[found.start[1:]] > ends[found.end[:-1]])
-        opens[found.first[:-1][np.diff(found.first) > 0]] = True
-        closes = np.append(opens[1:], True)
-        seen = set()
-        for size, items in self.short.items():
+    def intact_pieces(self, found: Words) -> dict[tuple[int, int], tuple[int, int]]:
+        """As ``candidates``, for short items: from the first to the last place of any of their pieces."""
+        places: dict[tuple[int, int], tuple[int, int]] = {}
+        for size, (keys, owners) in self.pieces.items():
             hashes, at = ngrams(found, size)
-            whole = opens[at] & closes[at + size - 1]
-            hashes, at = hashes[whole], at[whole]
-            known = np.isin(hashes, np.fromiter(items, np.uint64, len(items)))
-            for key, place in zip(hashes[known].tolist(), at[known].tolist()):
-                row = int(np.searchsorted(found.first, place, "right")) - 1
-                start = place - int(found.first[row])
-                for item_id in items[key]:
-                    if (row, item_id) not in seen:
-                        seen.add((row, item_id))
-                        yield row, item_id, start, start + size, 0
-
-    def matches(self, found: Words, seeds: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
-        """(row, item_id, start, end, edits) of each item's closest occurrence within the distance."""
+            low, high = np.searchsorted(keys, hashes, "left"), np.searchsorted(keys, hashes, "right")
+            at, low, high = (values[high > low] for values in (at, low, high))
+            row = np.searchsorted(found.first, at, "right") - 1
+            for order in (1, -1):
+                _, ends = np.unique((row * len(keys) + low)[::order], return_index=True)
+                for hit in (np.arange(len(at))[::order][ends]).tolist():
+                    for number, offset in owners[low[hit]:high[hit]]:
+                        begin = int(at[hit]) - offset
+                        end = begin + len(self.items[number][1])
+                        pair = int(row[hit]), number
+                        first, last = places.get(pair, (begin, end))
+                        places[pair] = min(first, begin), max(last, end)
+        return places
+
+    def matches(self, found: Words, seeds: np.ndarray) -> Iterator[tuple[int, int, int, int, int, int]]:
+        """(row, item_id, start, end, edits, item_words) of each item's closest occurrence within the distance."""
         for (row, number), (first, last) in self.candidates(found, seeds).items():
             item_id, item = self.items[number]
             begin = int(found.first[row])
@@ -183,18 +212,30 @@ class Benchmark:
             if distances[end] <= allowed_edits(len(item)):
                 back = edit_distances(item[::-1], text[:end][::-1], anywhere=False)
                 yield (row, item_id, first - begin + end - int(np.argmin(back)), first - begin + end,
-                       int(distances[end]))
+                       int(distances[end]), len(item))
+
+
+def fills_sentences(texts: pa.Array, found: Words, row: int, start: int, end: int) -> bool:
+    """Whether words ``start`` to ``end`` of a row begin and end with a line or sentence."""
+    raw, first = text_buffer(texts)[0], int(found.first[row])
+    marks = np.frombuffer(SENTENCE_ENDS, np.uint8)
+
+    def parted(word: int) -> bool:
+        return (word in (first, int(found.first[row + 1]))
+                or bool(np.isin(raw[found.end[word - 1]:found.start[word]], marks).any()))
+    return parted(first + start) and parted(first + end)
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """(doc_id, item_id, start_word, end_word, edits): benchmark items that documents hold.
+    """Benchmark items that documents hold: doc_id, item_id, start_word, end_word, edits, item_words, whole.
 
     ``docs`` has doc_id and text, ``benchmark`` item_id and text; other columns are ignored.
     Words are runs of letters and digits, with A-Z as a-z. An item is found where a run of
     words differs from it by at most a fifth of the item's words inserted, dropped or
-    changed; each item is reported once per document, at its closest place. Items under
-    ``MIN_ITEM_WORDS`` words are found only unedited, as whole lines or sentences. Null texts
-    match nothing. Reads the benchmark immediately.
+    changed; each item is reported once per document, at its closest place. ``item_words``
+    is the item's length, and ``whole`` says whether the place is made of whole lines or
+    sentences: a short item within a sentence may be a common phrase. Null texts match nothing.
+    Reads the benchmark immediately.
     """
     def search(shared):
         def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -206,12 +247,12 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                     found = words(texts, lower=True, gaps=NOT_ALPHANUMERIC)
                     hashes, at = ngrams(found, SEED_WORDS)
                     seeds = at[items.seeds[hashes >> np.uint64(64 - SEED_BITS)]]
-                    rows += [(batch["doc_id"][start + row].as_py(), *match) for row, *match in
-                             chain(items.matches(found, seeds), items.short_matches(texts, found))]
+                    rows += [(batch["doc_id"][start + row].as_py(), *match, fills_sentences(texts, found, row, *match[1:3]))
+                             for row, *match in items.matches(found, seeds)]
                 if rows:
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(column, pa.int64()) for column in zip(*rows)],
-                        ["doc_id", "item_id", "start_word", "end_word", "edits"])
+                        [*(pa.array(column, pa.int64()) for column in list(zip(*rows))[:-1]), pa.array([row[-1] for row in rows])],
+                        ["doc_id", "item_id", "start_word", "end_word", "edits", "item_words", "whole"])
         return find
 
     docs = docs.select(F.col("doc_id").cast("long"), "text")
@@ -220,7 +261,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     def scan() -> None:
         results.append(docs.mapInArrow(search(context.broadcast(Benchmark(ids, texts))),
-                                       "doc_id long, item_id long, start_word long, end_word long, edits long"))
+                                       "doc_id long, item_id long, start_word long, end_word long, edits long, "
+                                       "item_words long, whole boolean"))
     for row in benchmark.select(F.col("item_id").cast("long"), "text").toLocalIterator():
         ids.append(row.item_id)
         texts.append(row.text)

@@ -14,7 +14,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cyclestar.llm.tokens import encoded_documents, encoder, tokenizer_json
+from cyclestar.llm.tokens import WordEncoder, encoded_documents, release_memory, tokenizer_json
 
 WINDOW_TOKENS = 2048
 GROUP_TOKENS = 1 << 22
@@ -106,7 +106,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, window: int = W
                      pa.array(offset[rows]), pa.array(ids, pa.binary())],
                     ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"])
             sequence += used
-        for doc_id, ids in encoded_documents(batches, encoder(definition)):
+        for doc_id, ids in encoded_documents(batches, WordEncoder(definition)):
             group.append((doc_id, ids + end))
             held += len(group[-1][1])
             if held >= 4 * GROUP_TOKENS:
@@ -114,5 +114,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, window: int = W
                 group, held = [], 0
         if group:
             yield from placed()
+        group = []
+        release_memory()
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(pack, PIECES)

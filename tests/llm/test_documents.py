@@ -203,14 +203,46 @@ def test_long_benchmark_items_at_the_edit_limit(spark):
     assert sorted((row.doc_id, row.item_id) for row in found) == [(item, item) for item, _ in items]
 
 
-def test_short_benchmark_items_as_whole_sentences(spark):
+def test_short_benchmark_items_anywhere(spark):
     docs = [(1, "Some words. Who wrote Hamlet?\nmore"), (2, "I know who wrote Hamlet and when"), (3, "who wrote hamlet"),
-            (4, "Who wrote\nHamlet"), (5, "Q: Is 2.5 odd? Q: Is 2.5 odd?"), (6, None), (7, "who wrote Hamlet and"),
-            (8, "so who"), (9, "wrote Hamlet")]
+            (4, "Who wrote\nHamlet"), (5, "Q: Is 2.5 odd? Q: Is 2.5 odd?"), (6, None), (8, "so who"), (9, "wrote Hamlet")]
     items = [(1, "Who wrote Hamlet?"), (2, "Is 2.5 odd?"), (3, "?"), (4, None)]
     found = benchmark_matches(spark.createDataFrame(docs, "doc_id long, text string"),
                               spark.createDataFrame(items, "item_id long, text string")).collect()
-    assert sorted(map(tuple, found)) == [(1, 1, 2, 5, 0), (3, 1, 0, 3, 0), (4, 1, 0, 3, 0), (5, 2, 1, 5, 0)]
+    assert sorted(map(tuple, found)) == [
+        (1, 1, 2, 5, 0, 3, True), (2, 1, 2, 5, 0, 3, False), (3, 1, 0, 3, 0, 3, True), (4, 1, 0, 3, 0, 3, True),
+        (5, 2, 1, 5, 0, 4, True)]
+
+
+def test_benchmark_matches_against_every_window(spark):
+    """Items of 1 to 60 words, edited up to the limit, against an exhaustive edit-distance search."""
+    rng = random.Random(21)
+    items = [[f"w{rng.randint(0, 400)}" for _ in range(size)] for size in [*range(1, 13), 15, 19, 20, 25, 32, 33, 45, 60] * 3]
+    docs = []
+    for item in items:
+        item = list(item)
+        for _ in range(allowed_edits(len(item)) + rng.choice([0, 0, 0, 1])):
+            at = rng.randrange(len(item))
+            rng.choice([lambda: item.pop(at), lambda: item.insert(at, "new"), lambda: item.__setitem__(at, "other")])()
+        around = [f"w{rng.randint(0, 400)}" for _ in range(60)]
+        docs.append(around[:25] + item + around[25:])
+
+    def distance(item, text):
+        row = [0] * (len(text) + 1)
+        for number, word in enumerate(item, 1):
+            last, row[0] = row[0], number
+            for at, other in enumerate(text, 1):
+                last, row[at] = row[at], min(last + (word != other), row[at] + 1, row[at - 1] + 1)
+        return min(row)
+    expected = {(d, i): distance(item, text) for d, text in enumerate(docs) for i, item in enumerate(items)
+                if len(set(item) & set(text)) * 2 >= len(set(item))}
+    expected = {pair: edits for pair, edits in expected.items() if edits <= allowed_edits(len(items[pair[1]]))}
+    frames = [spark.createDataFrame([(n, " ".join(text)) for n, text in enumerate(texts)], f"{name} long, text string")
+              for texts, name in ((docs, "doc_id"), (items, "item_id"))]
+    found = {(row.doc_id, row.item_id): row.edits for row in benchmark_matches(*frames).collect()}
+    assert found.items() <= expected.items()
+    short = {pair for pair in expected if len(items[pair[1]]) < 8}
+    assert short <= found.keys() and len(found) - len(short) >= 0.95 * (len(expected) - len(short))
 
 
 def test_crc_reads_the_same_bytes(spark):
