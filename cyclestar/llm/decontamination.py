@@ -27,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cyclestar.llm.gathering import release_memory
 from cyclestar.llm.textgrams import NOT_ALPHANUMERIC, Words, chunks, mix, ngrams, text_buffer, words
 
 SIMILARITY = 0.8
@@ -253,6 +254,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                     yield pa.RecordBatch.from_arrays(
                         [*(pa.array(column, pa.int64()) for column in list(zip(*rows))[:-1]), pa.array([row[-1] for row in rows])],
                         ["doc_id", "item_id", "start_word", "end_word", "edits", "item_words", "whole"])
+            release_memory()
         return find
 
     docs = docs.select(F.col("doc_id").cast("long"), "text")

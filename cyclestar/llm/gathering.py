@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -28,6 +30,15 @@ def broadcast_if_small(side: DataFrame, *variable: str) -> DataFrame:
     return F.broadcast(side) if size <= BROADCAST_BYTES else side
 
 
+def release_memory() -> None:
+    """Give the memory that this worker has freed back to the system, for the tasks of later jobs."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def number_rows(rows: DataFrame, name: str, *order: Column) -> DataFrame:
     """``rows`` with ``name``: each row's place in the given order over the whole table, from 0.
 

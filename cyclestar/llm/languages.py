@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cyclestar.llm.gathering import count_vectors
+from cyclestar.llm.gathering import count_vectors, release_memory
 from cyclestar.llm.textgrams import chunks, text_buffer
 
 GRAM_BITS = 16
@@ -148,6 +148,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
                      pa.array([float(value) if found else 0.0 for value, found in zip(top, sets)]),
                      pa.array(sets, pa.list_(pa.string()))],
                     [*names, "language", "language_share", "languages"])
+        release_memory()
 
     schema = (docs.limit(0).withColumn("language", F.lit("")).withColumn("language_share", F.lit(0.0))
                   .withColumn("languages", F.array(F.lit(""))).schema)

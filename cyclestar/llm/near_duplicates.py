@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cyclestar.config import materialize
-from cyclestar.llm.gathering import broadcast_if_small
+from cyclestar.llm.gathering import broadcast_if_small, release_memory
 from cyclestar.llm.sketches import band_keys, set_digests, shingle_sets, similarity_sketches
 from cyclestar.llm.textgrams import chunks
 from cyclestar.operators.components import component_links
@@ -50,6 +50,7 @@ def sketch_documents(docs: DataFrame, shingle_words: int) -> DataFrame:
                     [part["doc_id"], pa.array(counts),
                      pa.array([row.tobytes() for row in digest], pa.binary()), bands],
                     ["doc_id", "n_shingles", "digest", "bands"])
+        release_memory()
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         sketch, "doc_id long, n_shingles long, digest binary, bands array<long>")

@@ -14,7 +14,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cyclestar.llm.tokens import WordEncoder, encoded_documents, release_memory, tokenizer_json
+from cyclestar.llm.gathering import release_memory
+from cyclestar.llm.tokens import WordEncoder, encoded_documents, tokenizer_json
 
 WINDOW_TOKENS = 2048
 GROUP_TOKENS = 1 << 22

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import ctypes
-import gc
 import os
 from array import array
 from collections.abc import Iterator
@@ -88,15 +86,6 @@ def encoder(definition: str) -> WordEncoder:
     return WordEncoder(definition)
 
 
-def release_memory() -> None:
-    """Give the memory that this worker has freed back to the system, for the tasks of later jobs."""
-    gc.collect()
-    pa.default_memory_pool().release_unused()
-    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
-    if trim:
-        trim(0)
-
-
 def encoded_documents(batches: Iterator[pa.RecordBatch], encode: WordEncoder) -> Iterator[tuple[int, bytes]]:
     """(doc_id, ids) of each row of doc_id and text, encoded a few megabytes of text at a time."""
     for batch in batches:
