@@ -44,15 +44,17 @@ class ToxicityModel:
 
 
 def _pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The hash of the word before each word (0 for a text's first), of the word, and each row's first word.
+    """The digest of the word before each word (0 for a text's first), of the word, and each row's first word.
 
-    Words are runs of letters and digits, A-Z folded to a-z.
+    Words are runs of letters and digits, A-Z folded to a-z. Their digests have 32 bits, so a pair
+    fits one number; where two words share a digest, the rarer hardly changes the counts of the other.
     """
     found = words(texts, lower=True, gaps=NOT_ALPHANUMERIC)
-    before = np.zeros(len(found.hashes), np.uint64)
-    before[1:] = found.hashes[:-1]
+    word = found.hashes >> np.uint64(32)
+    before = np.zeros(len(word), np.uint64)
+    before[1:] = word[:-1]
     before[found.first[:-1][np.diff(found.first) > 0]] = 0
-    return before, found.hashes, found.first
+    return before, word, found.first
 
 
 def _pair_keys(before: np.ndarray, word: np.ndarray) -> np.ndarray:
@@ -60,7 +62,10 @@ def _pair_keys(before: np.ndarray, word: np.ndarray) -> np.ndarray:
 
 
 def count_pairs(labelled: DataFrame) -> DataFrame:
-    """(before, word, toxic, ordinary): how often each word pair of ``labelled`` occurs in either class."""
+    """(pair, toxic, ordinary): how often each word pair of ``labelled`` occurs in either class.
+
+    The upper half of ``pair`` is the digest of the first word, the lower half that of the second.
+    """
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, stop in chunks(batch["text"]):
@@ -68,14 +73,13 @@ def count_pairs(labelled: DataFrame) -> DataFrame:
                 if not len(word):
                     continue
                 toxic = np.repeat(batch["toxic"].slice(start, stop - start).to_numpy() == 1, np.diff(first))
-                _, at, pair = np.unique(_pair_keys(before, word), return_index=True, return_inverse=True)
-                counts = [np.bincount(pair[own], minlength=len(at)) for own in (toxic, ~toxic)]
-                yield pa.RecordBatch.from_arrays(
-                    [*(pa.array(values[at].view(np.int64)) for values in (before, word)), *map(pa.array, counts)],
-                    ["before", "word", "toxic", "ordinary"])
+                pairs, at = np.unique(before << np.uint64(32) | word, return_inverse=True)
+                counts = [np.bincount(at[own], minlength=len(pairs)) for own in (toxic, ~toxic)]
+                yield pa.RecordBatch.from_arrays([pa.array(pairs.view(np.int64)), *map(pa.array, counts)],
+                                                 ["pair", "toxic", "ordinary"])
 
-    return (labelled.mapInArrow(tally, "before long, word long, toxic long, ordinary long")
-                    .groupBy("before", "word").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")))
+    return (labelled.mapInArrow(tally, "pair long, toxic long, ordinary long")
+                    .groupBy("pair").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")))
 
 
 def _beyond(value: Column, limit: float | Column) -> Column:
@@ -91,7 +95,9 @@ def learn_ratios(labelled: DataFrame) -> DataFrame:
     spark = labelled.sparkSession
     path = fresh_location(spark, "word-pairs")
     count_pairs(labelled).write.parquet(path)
-    pairs = spark.read.parquet(path)
+    pairs = spark.read.parquet(path).select(
+        F.shiftrightunsigned("pair", 32).alias("before"), F.col("pair").bitwiseAND((1 << 32) - 1).alias("word"),
+        "toxic", "ordinary")
     follows = materialize(pairs.groupBy("word").agg(
         F.count_if(F.col("toxic") > 0).alias("toxic_follows"), F.count_if(F.col("ordinary") > 0).alias("ordinary_follows"),
         F.count(F.lit(1)).alias("follows")))
