@@ -123,3 +123,85 @@ u AS (SELECT *, avg(n) OVER (PARTITION BY isodow(date), hour) AS x FROM h)
 SELECT CAST(floor(temperature / 5) * 5 AS INT) AS temp_from, precipitation > 0 AS is_wet, count(*) AS hours,
        CAST(sum(n) AS BIGINT) AS rides, sum(x) AS expected_rides,
        CASE WHEN sum(x) > 0 THEN sum(n) / sum(x) END AS demand_index FROM u GROUP BY 1, 2"""
+
+
+def station_opening_stock(trips: DataFrame, docks: DataFrame) -> DataFrame:
+    """Per station and day, the bikes and free docks it needs at midnight to never run empty or full.
+
+    What a station gains and loses at one moment is a single change. ``fits`` tells whether its
+    docks hold both, and is null where the capacity is unknown.
+    """
+    change = F.explode(F.array(
+        F.struct(F.col("start_station_id").alias("station_id"), F.col("start_at").alias("moment"), F.lit(-1).alias("n")),
+        F.struct(F.col("end_station_id").alias("station_id"), F.col("ended_at").alias("moment"), F.lit(1).alias("n"))))
+    stock = F.sum("n").over(Window.partitionBy("station_id", "stock_date").orderBy("moment"))
+    none = F.lit(0).cast("long")
+    return (trips.select(change.alias("c")).groupBy("c.station_id", "c.moment").agg(F.sum("c.n").alias("n"))
+            .withColumn("stock_date", F.to_date("moment")).withColumn("stock", stock)
+            .groupBy("station_id", "stock_date")
+            .agg(F.greatest(-F.min("stock"), none).alias("bikes_needed"),
+                 F.greatest(F.max("stock"), none).alias("docks_needed"))
+            .join(docks.select("station_id", "capacity"), "station_id", "left")
+            .withColumn("fits", F.col("bikes_needed") + F.col("docks_needed") <= F.col("capacity")))
+
+
+def station_opening_stock_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    src = Inputs(spark, data_dir)
+    return station_opening_stock(src.current_trips(), src.raw("station_docks"))
+
+
+STATION_OPENING_STOCK_SQL = f"""WITH {CURRENT_TRIPS},
+e AS (SELECT start_station_id AS s, start_at AS m, -1 AS n FROM current_trips
+      UNION ALL SELECT end_station_id, ended_at, 1 FROM current_trips),
+c AS (SELECT s, m, sum(n) AS n FROM e GROUP BY 1, 2),
+r AS (SELECT s, CAST(m AS DATE) AS d, sum(n) OVER (PARTITION BY s, CAST(m AS DATE) ORDER BY m) AS x FROM c),
+b AS (SELECT s AS station_id, d AS stock_date, CAST(greatest(-min(x), 0) AS BIGINT) AS bikes_needed,
+             CAST(greatest(max(x), 0) AS BIGINT) AS docks_needed FROM r GROUP BY 1, 2)
+SELECT b.*, capacity, bikes_needed + docks_needed <= capacity AS fits
+FROM b LEFT JOIN station_docks USING (station_id)"""
+
+
+def station_outages(trips: DataFrame, min_expected: float = 5) -> DataFrame:
+    """Silences of a station during which its usual share of all departures is ``min_expected`` or more.
+
+    A silence lasts from one departure to the station's next. Departures of the whole system are
+    summed by hour, then run up within each hour; a station's are compared within each day, and
+    with its last one of the day before, so no task holds more than an hour or a station's day.
+    """
+    moments = (trips.groupBy("start_at").agg(F.count(F.lit(1)).alias("starts"))
+               .withColumn("hour", F.date_trunc("hour", "start_at")))
+    earlier = Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = (moments.groupBy("hour").agg(F.sum("starts").alias("total"))
+             .withColumn("before", F.coalesce(F.sum("total").over(earlier), F.lit(0))))
+    upto = F.col("before") + F.sum("starts").over(Window.partitionBy("hour").orderBy("start_at"))
+    system = moments.join(hours, "hour").select("start_at", "starts", upto.alias("upto"))
+    departures = (trips.groupBy(F.col("start_station_id").alias("station_id"), "start_at")
+                  .agg(F.count(F.lit(1)).alias("own")).join(system, "start_at")
+                  .select("station_id", F.to_date("start_at").alias("day"), "own", "starts",
+                          F.struct("start_at", "upto").alias("now")))
+    days = (departures.groupBy("station_id", "day").agg(F.sum("own").alias("own"), F.max("now").alias("last"))
+            .select("station_id", "day", F.sum("own").over(Window.partitionBy("station_id")).alias("station_starts"),
+                    F.lag("last").over(Window.partitionBy("station_id").orderBy("day")).alias("day_before")))
+    last = F.lag("now").over(Window.partitionBy("station_id", "day").orderBy("now"))
+    missed = (F.col("now.upto") - F.col("starts") - F.col("last.upto")) * F.col("station_starts")
+    return (departures.withColumn("last", last).join(days, ["station_id", "day"])
+            .withColumn("last", F.coalesce("last", "day_before"))
+            .withColumn("all_starts", hours.agg(F.sum("total")).scalar())
+            .where(missed >= F.lit(min_expected) * F.col("all_starts"))
+            .select("station_id", F.col("last.start_at").alias("silent_from"), F.col("now.start_at").alias("silent_to"),
+                    (missed / F.col("all_starts")).alias("expected_departures")))
+
+
+def station_outages_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return station_outages(Inputs(spark, data_dir).current_trips())
+
+
+STATION_OUTAGES_SQL = f"""WITH {CURRENT_TRIPS},
+m AS (SELECT start_at, count(*) AS n FROM current_trips GROUP BY 1),
+u AS (SELECT start_at, n, sum(n) OVER (ORDER BY start_at) AS upto FROM m),
+s AS (SELECT start_station_id AS station_id, start_at AS silent_to,
+             lag(start_at) OVER (PARTITION BY start_station_id ORDER BY start_at) AS silent_from,
+             count(*) OVER (PARTITION BY start_station_id) AS d FROM current_trips),
+x AS (SELECT s.*, CAST((b.upto - b.n - a.upto) * d AS DOUBLE) AS nd, (SELECT count(*) FROM current_trips) AS total
+      FROM s JOIN u a ON silent_from = a.start_at JOIN u b ON silent_to = b.start_at)
+SELECT station_id, silent_from, silent_to, nd / total AS expected_departures FROM x WHERE nd >= 5 * total"""
