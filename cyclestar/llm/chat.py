@@ -9,10 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: New tokens per window, counted as words and punctuation marks; a longer turn has its own window.
+#: Tokens per window, repeated turns included, counted as words and punctuation marks; only a
+#: single new turn that is longer exceeds them, in a window of its own.
 WINDOW_TOKENS = 768
-#: Turns before a window's first new one that it repeats without loss.
+#: Turns before a window's first new one that it repeats without loss, as far as they fit.
 HISTORY_TURNS = 2
+#: Share of a window, without the system turn, that new turns may fill; the rest is for history.
+NEW_SHARE = 0.75
 _OPEN, _CLOSE = "<turn ", "</turn>"
 #: Each code and what it stands for; the backslash comes first when escaping, last when reading.
 _CODES = {"\\b": "\\", "\\s": _OPEN, "\\e": _CLOSE, "\\g": ">"}
@@ -37,10 +40,10 @@ def format_conversations(turns: DataFrame, window_tokens: int = WINDOW_TOKENS) -
 
     ``turns`` has conv_id, turn, role and text; other columns are ignored. Null roles and texts
     are empty; turns of equal number are ordered by role and text, those without number come
-    first. Prefix sums of tokens cut a conversation into blocks of ``window_tokens``: turns
-    within a block share a window, and a turn across a border has its own. A window begins with
-    the conversation's system turn and the last ``HISTORY_TURNS`` turns before its own;
-    ``repeated`` counts them. ``loss_spans`` holds (start, length) in characters, from 1, of
+    first. Prefix sums of tokens cut a conversation into blocks that leave room for repeated turns:
+    turns within a block share a window, and a turn across a border has its own. A window begins
+    with the conversation's system turn and the last ``HISTORY_TURNS`` turns before its own, each
+    as far as ``window_tokens`` has room; ``repeated`` counts them. ``loss_spans`` holds (start, length) in characters, from 1, of
     the assistant texts that are new in the window, so each is learned once.
     """
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
@@ -49,20 +52,29 @@ def format_conversations(turns: DataFrame, window_tokens: int = WINDOW_TOKENS) -
     head = F.concat(F.lit(_OPEN), _escape(role, "bseg"), F.lit(">"))
     tokens = F.regexp_count(text, F.lit(r"[\p{L}\p{N}]+|[^\s\p{L}\p{N}]")) + 1
     upto = F.sum("tokens").over(order.rowsBetween(Window.unboundedPreceding, 0))
-    system = F.first(F.when(F.col("role") == "system", F.struct("number", "shown")), ignorenulls=True)
+    system = F.first(F.when(F.col("role") == "system", F.struct("number", "shown", "tokens")), ignorenulls=True)
+    longest = F.coalesce(F.max(F.when(F.col("role") == "system", F.col("tokens"))).over(Window.partitionBy("conv_id")),
+                         F.lit(0))
     numbered = (turns.select("conv_id", "turn", role.alias("role"), text.alias("text"), tokens.alias("tokens"),
                              F.concat(head, body, F.lit(_CLOSE)).alias("shown"),
                              F.length(head).alias("head"), F.length(body).alias("body"))
                      .withColumn("number", F.row_number().over(order))
                      .withColumn("upto", upto)
                      .withColumn("system", system.over(order.rowsBetween(Window.unboundedPreceding, 0)))
-                     .withColumn("history", F.collect_list(F.struct("number", "shown"))
-                                 .over(order.rowsBetween(-HISTORY_TURNS, -1))))
-    block = F.struct(F.floor((F.col("upto") - F.col("tokens")) / window_tokens).alias("first"),
-                     F.floor((F.col("upto") - 1) / window_tokens).alias("last"))
-    first = F.col("turns")[0]
-    kept = F.filter(F.array(first["system"]), lambda turn: turn["number"] < first["number"] - F.size(first["history"]))
-    before = F.transform(F.concat(kept, first["history"]), lambda turn: turn["shown"])
+                     .withColumn("history", F.collect_list(F.struct("number", "shown", (F.col("upto") - F.col("tokens")).alias("start")))
+                                 .over(order.rowsBetween(-HISTORY_TURNS, -1)))
+                     .withColumn("room", F.greatest(F.lit(1), F.floor(NEW_SHARE * (window_tokens - F.when(
+                         longest <= window_tokens / 2, longest).otherwise(0))))))
+    block = F.struct(F.floor((F.col("upto") - F.col("tokens")) / F.col("room")).alias("first"),
+                     F.floor((F.col("upto") - 1) / F.col("room")).alias("last"))
+    first, end = F.col("turns")[0], F.element_at("turns", -1)["upto"]
+    kept = F.filter(F.array(first["system"]), lambda turn: (turn["number"] < first["number"])
+                    & (end - first["upto"] + first["tokens"] + turn["tokens"] <= window_tokens))
+    taken = F.coalesce(F.get("kept", F.lit(0))["tokens"], F.lit(0))
+    history = F.filter(first["history"], lambda turn: (end - turn["start"] + taken <= window_tokens)
+                       & ~turn["number"].eqNullSafe(F.get("kept", F.lit(0))["number"]))
+    shown = lambda turns: F.transform(turns, lambda turn: F.struct(turn["number"], turn["shown"].alias("shown")))
+    before = F.transform(F.array_sort(F.concat(shown("kept"), shown(history))), lambda turn: turn["shown"])
     own = F.transform("turns", lambda turn: turn["shown"])
     prefix = F.length(F.array_join("before", ""))
     spans = F.aggregate(
@@ -75,8 +87,9 @@ def format_conversations(turns: DataFrame, window_tokens: int = WINDOW_TOKENS) -
              .otherwise(state["spans"]).alias("spans")),
         lambda state: state["spans"])
     return (numbered.groupBy("conv_id", block.alias("block"))
-                    .agg(F.array_sort(F.collect_list(F.struct("number", "role", "shown", "head", "body", "system",
-                                                              "history"))).alias("turns"))
+                    .agg(F.array_sort(F.collect_list(F.struct("number", "role", "shown", "head", "body", "tokens",
+                                                              "upto", "system", "history"))).alias("turns"))
+                    .withColumn("kept", kept)
                     .withColumn("before", before)
                     .select("conv_id", first["number"].alias("window"),
                             F.array_join(F.concat("before", own), "").alias("text"),

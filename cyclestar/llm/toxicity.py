@@ -205,7 +205,5 @@ def learn_toxicity(labelled: DataFrame) -> ToxicityModel:
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``docs`` with ``toxicity`` (0 to 1) in place of text; null and empty texts score as neutral ones."""
     scored = mean_ratios(docs.drop("toxicity"), model.ratios)
-    limit = STEP * STEPS
-    ratio = F.least(F.greatest("ratio", F.lit(-limit)), F.lit(limit))
     return scored.withColumn(
-        "toxicity", 1 / (1 + F.exp(-(ratio * model.slope + F.lit(model.offset))))).drop("ratio")
+        "toxicity", 1 / (1 + F.exp(-(F.col("ratio") * model.slope + F.lit(model.offset))))).drop("ratio")

@@ -113,6 +113,21 @@ def test_chat_windows_read_back(spark):
         mine = sorted((row for row in windows if row.conv_id == conv), key=lambda row: row.window)
         assert [tuple(turn) for row in mine for turn in row.turns] == own
         assert [said for row in mine for said in row.learned] == [said for role, said in own if role == "assistant"]
-        if conv % 2:
-            assert all(row.text.startswith("<turn system>") for row in mine)
     assert format_conversations(turns.limit(0)).count() == 0
+
+
+def test_chat_windows_keep_the_budget(spark):
+    rng = random.Random(7)
+    sizes = [[rng.choice((3, 40, 90, 130)) for _ in range(30)] for _ in range(12)]
+    rows = [(conv, turn, "system" if turn == 0 else ("assistant", "user")[turn % 2], "word " * size)
+            for conv, own in enumerate(sizes) for turn, size in enumerate(own)]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    windows = read_turns(format_conversations(turns, window_tokens=100)).collect()
+    for row in windows:
+        # A turn counts one token more than it has words.
+        tokens = row.text.count("word") + row.text.count("</turn>")
+        own = sum(len(text.split()) + 1 for _, text in row.turns)
+        assert tokens <= 100 or (len(row.turns) == 1 and tokens == own)
+        system = sizes[row.conv_id][0] + 1
+        assert row.window == 1 or row.text.startswith("<turn system>") == (own + system <= 100)
+    assert any(row.repeated == 3 for row in windows)
