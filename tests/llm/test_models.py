@@ -96,6 +96,25 @@ def test_licence_notices(spark):
         (doc, 1, family) for doc, (_, family) in notices.items()}
 
 
+def test_wrapped_licence_notices(spark):
+    rng = random.Random(8)
+    # File headers as projects wrap them; the last one names a licence made up for the test.
+    headers = {"gpl": """# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version.""", "isc": """ * Permission to use, copy, modify, and distribute this software for any
+ * purpose with or without fee is hereby granted, provided that the above
+ * copyright notice and this permission notice appear in all copies.""", "epl": """ * This program and the accompanying materials are made
+ * available under the terms of the Eclipse Public License 2.0
+ * which is available at https://www.eclipse.org/legal/epl-2.0/""", None: "Licensed under the Qorv License."}
+    rows = [(n, text(rng, "aa", 20) + ".\n" + header) for n, header in enumerate(headers.values())]
+    rows += [(n, text(rng, "bb", 30) + ".\n" + text(rng, "aa", 30)) for n in range(10, 50)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = find_licences(docs, learn_licences(docs)).where("confirmed").collect()
+    assert {(row.doc_id, row.paragraph, row.family) for row in found} == {(0, 1, "gpl"), (1, 1, "isc"), (2, 1, "epl")}
+    assert find_licences(docs.limit(0), learn_licences(docs.limit(0))).count() == 0
+
+
 def test_chat_windows_read_back(spark):
     rng = random.Random(5)
     marks = ["<turn user>", "</turn>", "\\", "\\b", "\\e", "<", ">", "</turn", "é", " ", "\n", "word"]
