@@ -14,13 +14,9 @@ wall clock) and window bounds are cast back.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from cyclestar import spec
 from cyclestar.config import use_utc
@@ -118,36 +114,28 @@ def open_hours(spark: SparkSession, checkpoint: str) -> DataFrame:
 
 # ---------------------------------------------------------------- first arrival per trip
 
-def _first_arrival(key: tuple, batches: Iterator[pd.DataFrame],
-                   state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit the earliest (file, line_no) row of a trip id the first time it is seen."""
-    if state.exists:
-        return
-    pdf = pd.concat(list(batches), ignore_index=True)
-    if pdf.empty:
-        return
-    state.update((True,))
-    yield pdf.sort_values(["file", "line_no"], kind="stable").head(1)
-
-
 def dedup_trips(spark: SparkSession, landing_folder: str, out_path: str, checkpoint: str,
                 files_per_trigger: int = 1) -> DataFrame:
     """Trips landing rows with repeats and corrections dropped: first arrival per trip_id.
 
-    Seen ids live in the streaming state store (one flag per id, checkpointed),
-    so they survive restarts; within a micro-batch the earliest file and line
-    wins, which keeps the result independent of how files are batched.
+    Seen ids live in the state of a streaming aggregate (checkpointed), so they survive restarts;
+    within a micro-batch the earliest file and line wins, which keeps the result independent of
+    how files are batched. An id is new if all its rows came in the current micro-batch, whose
+    time is the same for all of them.
     """
     use_utc(spark)
+    root = out_path.rstrip("/")
     lines = arrivals(spark, landing_folder, LANDING_SCHEMA, files_per_trigger)
-    rows = landing.read_entity(lines, "trips").where(F.col("trip_id").isNotNull())
-    out_schema = T.StructType([f for f in rows.schema.fields])
-    firsts = rows.groupBy("trip_id").applyInPandasWithState(
-        _first_arrival, out_schema, T.StructType([T.StructField("seen", T.BooleanType())]),
-        "append", GroupStateTimeout.NoTimeout)
-    _drain(firsts.select(*TRIPS_READ_COLUMNS).writeStream.format("parquet")
-                 .outputMode("append").option("path", out_path), checkpoint)
-    return spark.read.parquet(out_path)
+    rows = (landing.read_entity(lines, "trips").where(F.col("trip_id").isNotNull())
+                   .withColumn("arrived", F.current_timestamp()))
+    firsts = (rows.groupBy("trip_id")
+                  .agg(F.min(F.struct(*[c for c in TRIPS_READ_COLUMNS if c != "trip_id"])).alias("first"),
+                       F.min("arrived").alias("since"), F.max("arrived").alias("until"))
+                  .where(F.col("since") == F.col("until"))
+                  .select("trip_id", "first.*").select(*TRIPS_READ_COLUMNS))
+    _drain(firsts.writeStream.outputMode("update").foreachBatch(
+        lambda batch, n: _write_batch(batch, root, n)), checkpoint)
+    return _batches(spark, root, firsts.schema).drop("batch_id")
 
 
 # ---------------------------------------------------------------- late rows
