@@ -61,6 +61,15 @@ def test_empty_table_has_a_profile(spark):
     assert sorted(tuple(row) for row in found) == [("t", "a", 0, 0, 0, 0, 0), ("t", "b", 0, 0, 0, 0, 0)]
 
 
+def test_profile_counts_each_column_apart(spark):
+    frame = spark.createDataFrame([(1, "", float("nan")), (1, None, float("nan")), (None, "NaN", 0.5)],
+                                  "a int, `b.c` string, d double")
+    found = null_profile(frame, "t")
+    assert sorted(tuple(row) for row in found.collect()) == [
+        ("t", "a", 3, 1, 0, 0, 1), ("t", "b.c", 3, 1, 0, 1, 2), ("t", "d", 3, 0, 2, 0, 2)]
+    assert "Generate" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_failed_rename_leaves_the_old_table(spark, monkeypatch):
     name = "swap_test_table"
     publish.write_table_overwrite(spark.range(3), name)
