@@ -54,11 +54,11 @@ def check_links(tables: Mapping[str, DataFrame], links: list[tuple[str, str, str
 
 
 def check_star_schema_job(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Publish the gold tables from the source tables and check their links."""
+    """Clean the source tables, publish the gold tables from them and check their links."""
     src = Inputs(spark, data_dir)
     layout = fresh_layout(spark, "star-check")
-    silver = {entity: src.silver(entity) for entity in pipelines.ENTITIES}
-    pipelines.publish_gold(silver, src.raw("holidays"), layout, as_of)
+    pipelines.clean_bronze_to_silver({entity: src.raw(entity) for entity in pipelines.ENTITIES}, layout)
+    pipelines.publish_gold(pipelines.read_silver(spark, layout), src.raw("holidays"), layout, as_of)
     names = {name for source, _, target, _ in LINKS for name in (source, target)}
     return check_links({name: spark.table(layout.table(layout.gold, name)) for name in sorted(names)})
 
