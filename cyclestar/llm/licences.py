@@ -1,8 +1,8 @@
 """Licence notices in documents: a trained paragraph classifier, confirmed by known notices.
 
 A sparse logistic regression over one- and two-word terms tells licence families from
-ordinary paragraphs. It learns from known notices, from parts of them, and from a bounded
-sample of the corpus's own paragraphs. Everything runs as DataFrame operations.
+ordinary paragraphs. It learns from known notices, from parts of them, and from all of the
+corpus's own paragraphs. Everything runs as DataFrame operations.
 """
 
 from __future__ import annotations
@@ -53,9 +53,9 @@ NAMES = {"agpl": ["affero"], "apache": ["apache"], "bsd": ["bsd"], "cc": ["cc",
          "gpl": ["gnu general"], "isc": ["isc"], "lgpl": ["lesser"], "mit": ["mit"], "mpl": ["mozilla"],
          "unlicense": ["unlicense"]}
 UNKNOWN = "unknown"
-#: Ordinary paragraphs to learn from, at most about this many, from all over the corpus.
-SAMPLE_PARAGRAPHS = 10_000
-#: Share of ordinary sample paragraphs that may pass the probability limit.
+#: What all ordinary paragraphs together weigh in training, where a copy of a notice weighs 1.
+ORDINARY_WEIGHT = 10_000
+#: Share of ordinary paragraphs that may pass the probability limit.
 FALSE_SHARE = 0.001
 #: Share of a notice's terms that a paragraph must hold to be confirmed.
 CONFIRMED = 0.6
@@ -113,36 +113,45 @@ class LicenceModel:
                               F.col("best.chance").alias("probability")))
 
 
-def learn_licences(docs: DataFrame, sample: int = SAMPLE_PARAGRAPHS) -> LicenceModel:
-    """Fit the classifier to the known notices and to ordinary paragraphs of ``docs``.
+def learn_licences(docs: DataFrame) -> LicenceModel:
+    """Fit the classifier to the known notices and to every ordinary paragraph of ``docs``.
 
-    The sample takes the same share of documents everywhere. Its paragraphs count as ordinary
-    unless they hold most of a known notice. The probability limit is the one that all but
-    ``FALSE_SHARE`` of them stay under. Runs Spark jobs immediately.
+    Only terms of notices matter to it, so paragraphs that hold the same ones count as one row
+    with their number as its weight. Paragraphs are ordinary unless they hold most of a known
+    notice. The probability limit is the one that all but ``FALSE_SHARE`` of them stay under, to
+    four decimals. Runs Spark jobs immediately.
     """
     notices = notice_terms(docs.sparkSession)
-    known = F.array(*[F.array(*map(F.lit, row.notice)) for row in notices.collect()])
-    share = min(1.0, sample / 20 / max(1, docs.count()))
-    sampled = materialize(paragraphs(docs.sample(share, seed=5)).select(terms("text").alias("terms")).limit(sample))
-    ordinary = sampled.where(~F.exists(known, lambda notice: F.size(F.array_intersect(notice, "terms"))
+    held = [row.notice for row in notices.collect()]
+    known = F.array(*[F.array(*map(F.lit, notice)) for notice in held])
+    telling = F.array(*map(F.lit, sorted({term for notice in held for term in notice})))
+    # Stored before the filter, which would else find a paragraph's terms again for every notice.
+    counted = materialize(
+        paragraphs(docs).select(F.array_sort(F.array_intersect(terms("text"), telling)).alias("terms"))
+        .groupBy("terms").agg(F.count(F.lit(1)).alias("paragraphs")))
+    ordinary = counted.where(~F.exists(known, lambda notice: F.size(F.array_intersect(notice, "terms"))
                                        >= CONFIRMED * F.size(notice)))
+    total = ordinary.agg(F.sum("paragraphs")).first()[0] or 1
     half = F.ceil(F.size("notice") / 2)
     parts = notices.select("family", F.explode(F.array(
         "notice", F.slice("notice", F.lit(1), half), F.slice("notice", half, half))).alias("terms"))
-    repeated = parts.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(20)))).drop("copy")
     families = sorted([*NOTICES, UNKNOWN])
     number = F.array_position(F.array(*map(F.lit, families)), F.col("family")) - 1
-    rows = materialize(repeated.unionByName(ordinary.withColumn("family", F.lit(UNKNOWN)))
-                       .unionByName(parts.limit(1).select(F.lit(UNKNOWN).alias("family"),
-                                                          F.array(F.lit("")).alias("terms")))
-                       .withColumn("label", number.cast("double")).coalesce(4))
+    weight = F.col("paragraphs") * min(1.0, ORDINARY_WEIGHT / total)
+    rows = (parts.withColumn("weight", F.lit(20.0))
+            .unionByName(ordinary.select(F.lit(UNKNOWN).alias("family"), "terms", weight.alias("weight")))
+            .unionByName(parts.limit(1).select(F.lit(UNKNOWN).alias("family"), F.array(F.lit("")).alias("terms"),
+                                               F.lit(1.0).alias("weight")))
+            .withColumn("label", number.cast("double")))
     vocabulary = CountVectorizer(inputCol="terms", outputCol="features", binary=True, vocabSize=1 << 16).fit(
-        repeated.select("terms"))
-    regression = LogisticRegression(family="multinomial", regParam=0.001, elasticNetParam=1.0, maxIter=30).fit(
-        vocabulary.transform(rows))
+        parts.select("terms"))
+    regression = LogisticRegression(family="multinomial", regParam=0.001, elasticNetParam=1.0, maxIter=30,
+                                    weightCol="weight").fit(vocabulary.transform(rows))
     model = LicenceModel(vocabulary, regression, families, 0.5)
-    high = model.classify(ordinary).approxQuantile("probability", [1 - FALSE_SHARE], 0.0001)
-    model.limit = max(0.5, *high) if high else 0.5
+    # Rounded up, so that few distinct values are counted however large the corpus is.
+    rounded = model.classify(ordinary).select(F.ceil(F.col("probability") * 10_000).alias("chance"), "paragraphs")
+    high = rounded.agg(F.percentile("chance", F.lit(1 - FALSE_SHARE), F.col("paragraphs"))).first()[0]
+    model.limit = max(0.5, (high or 0) / 10_000)
     return model
 
 

@@ -96,6 +96,16 @@ def test_licence_notices(spark):
         (doc, 1, family) for doc, (_, family) in notices.items()}
 
 
+def test_licences_are_learned_from_every_paragraph(spark):
+    texts = ["\n".join(["Use of this software under the tree" if n < 150 else "with one apple in the river"] * 80)
+             for n in range(300)]
+    models = [learn_licences(spark.createDataFrame(list(enumerate(order)), "doc_id long, text string"))
+              for order in (texts, texts[::-1])]
+    one, other = (dict(zip(model.vocabulary.vocabulary, model.regression.coefficientMatrix.toArray().T))
+                  for model in models)
+    assert all(abs(one[word] - other[word]).max() < 1e-3 for word in one)
+
+
 def test_wrapped_licence_notices(spark):
     rng = random.Random(8)
     # File headers as projects wrap them; the last one names a licence made up for the test.
