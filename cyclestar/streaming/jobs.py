@@ -14,6 +14,9 @@ wall clock) and window bounds are cast back.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -43,6 +46,21 @@ def _drain(writer, checkpoint: str) -> None:
         raise query.exception()
 
 
+@contextmanager
+def _state_in(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Streams that start in here for the first time deal their state to ``partitions`` (None: as the session says).
+
+    Every micro-batch reads and commits each part of the state, even an empty one, and a stream
+    keeps the number of parts that it began with.
+    """
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", partitions or before)
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 def _batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
     """All rows written by ``foreachBatch`` under ``root/batch_id=N``, with batch_id."""
     with_batch = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
@@ -82,12 +100,14 @@ HOURLY_SCHEMA = T.StructType([T.StructField("start_station_id", T.StringType()),
 
 
 def hourly_departures(spark: SparkSession, trips_folder: str, out_path: str, checkpoint: str,
-                      lateness: str = "73 hours", files_per_trigger: int = 1) -> DataFrame:
+                      lateness: str = "73 hours", files_per_trigger: int = 1,
+                      state_partitions: int | None = None) -> DataFrame:
     """Departures per start station and hour, counting rides up to ``lateness`` late.
 
     State is bounded by the event-time watermark: once it passes an hour's end, the hour is
     appended to the table at ``out_path``, once and for all, and leaves the state. Returns these
     final hours together with those that later arrivals could still change (:func:`open_hours`).
+    ``state_partitions`` should fit the number of open hours; the first run fixes it.
     """
     use_utc(spark)
     trips = arrivals(spark, trips_folder, spec.TRIPS.schema, files_per_trigger)
@@ -99,7 +119,8 @@ def hourly_departures(spark: SparkSession, trips_folder: str, out_path: str, che
                     .select("start_station_id",
                             F.col("w.start").cast("timestamp_ntz").alias("window_start"),
                             "departures"))
-    _drain(counts.writeStream.format("parquet").outputMode("append").option("path", out_path), checkpoint)
+    with _state_in(spark, state_partitions):
+        _drain(counts.writeStream.format("parquet").outputMode("append").option("path", out_path), checkpoint)
     return spark.read.schema(HOURLY_SCHEMA).parquet(out_path).unionByName(open_hours(spark, checkpoint))
 
 
@@ -115,13 +136,14 @@ def open_hours(spark: SparkSession, checkpoint: str) -> DataFrame:
 # ---------------------------------------------------------------- first arrival per trip
 
 def dedup_trips(spark: SparkSession, landing_folder: str, out_path: str, checkpoint: str,
-                files_per_trigger: int = 1) -> DataFrame:
+                files_per_trigger: int = 1, state_partitions: int | None = None) -> DataFrame:
     """Trips landing rows with repeats and corrections dropped: first arrival per trip_id.
 
     Seen ids live in the state of a streaming aggregate (checkpointed), so they survive restarts;
     within a micro-batch the earliest file and line wins, which keeps the result independent of
     how files are batched. An id is new if all its rows came in the current micro-batch, whose
-    time is the same for all of them.
+    time is the same for all of them. ``state_partitions`` should fit the number of trips to
+    come; the first run fixes it.
     """
     use_utc(spark)
     root = out_path.rstrip("/")
@@ -133,8 +155,9 @@ def dedup_trips(spark: SparkSession, landing_folder: str, out_path: str, checkpo
                        F.min("arrived").alias("since"), F.max("arrived").alias("until"))
                   .where(F.col("since") == F.col("until"))
                   .select("trip_id", "first.*").select(*TRIPS_READ_COLUMNS))
-    _drain(firsts.writeStream.outputMode("update").foreachBatch(
-        lambda batch, n: _write_batch(batch, root, n)), checkpoint)
+    with _state_in(spark, state_partitions):
+        _drain(firsts.writeStream.outputMode("update").foreachBatch(
+            lambda batch, n: _write_batch(batch, root, n)), checkpoint)
     return _batches(spark, root, firsts.schema).drop("batch_id")
 
 
@@ -220,12 +243,14 @@ def _upsert(updates: DataFrame, batch_id: int, root: str, schema: T.StructType,
 
 
 def rider_spend_totals(spark: SparkSession, payments_folder: str, out_root: str,
-                       checkpoint: str, files_per_trigger: int = 1, buckets: int = 16) -> DataFrame:
+                       checkpoint: str, files_per_trigger: int = 1, buckets: int = 16,
+                       state_partitions: int | None = None) -> DataFrame:
     """Running payments and spend per rider, each payment_id counted once.
 
     Repeats are dropped by the streaming de-duplication state (payment ids are the key); totals
     are a streaming aggregate, and each micro-batch puts its changed totals into a table keyed by
-    rider. ``buckets`` should grow with the riders, as a batch rewrites those it touches.
+    rider. ``buckets`` should grow with the riders, as a batch rewrites those it touches, and
+    ``state_partitions`` should fit the number of payments to come; the first run fixes it.
     """
     use_utc(spark)
     pays = arrivals(spark, payments_folder, spec.PAYMENTS.schema, files_per_trigger)
@@ -235,6 +260,7 @@ def rider_spend_totals(spark: SparkSession, payments_folder: str, out_root: str,
                    .agg(F.count(F.lit(1)).alias("payments"),
                         F.sum("amount").cast("decimal(20,2)").alias("spend")))
     root = out_root.rstrip("/")
-    _drain(totals.writeStream.outputMode("update").foreachBatch(
-        lambda rows, batch: _upsert(rows, batch, root, SPEND_SCHEMA, "rider_id", buckets)), checkpoint)
+    with _state_in(spark, state_partitions):
+        _drain(totals.writeStream.outputMode("update").foreachBatch(
+            lambda rows, batch: _upsert(rows, batch, root, SPEND_SCHEMA, "rider_id", buckets)), checkpoint)
     return keyed_rows(spark, root, SPEND_SCHEMA).drop("bucket")
