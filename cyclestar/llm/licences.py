@@ -64,9 +64,14 @@ CONFIRMED = 0.6
 def terms(text: str | Column) -> Column:
     """The distinct words and word pairs of a text, A-Z folded, letters and digits only."""
     found = F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), F.lit(0))
-    return F.array_distinct(F.concat(found, F.zip_with(
-        F.slice(found, 1, F.greatest(F.size(found) - 1, F.lit(0))),
-        F.slice(found, 2, F.greatest(F.size(found) - 1, F.lit(0))), lambda one, two: F.concat_ws(" ", one, two))))
+
+    def with_pairs(words: Column) -> Column:
+        pairs = F.greatest(F.size(words) - 1, F.lit(0))
+        return F.array_distinct(F.concat(words, F.zip_with(
+            F.slice(words, 1, pairs), F.slice(words, 2, pairs), lambda one, two: F.concat_ws(" ", one, two))))
+
+    # As a lambda's argument the words are found once, not again wherever they are named.
+    return F.transform(F.array(found), with_pairs)[0]
 
 
 #: A line that was wrapped: 40 to 100 characters without the end of a sentence, before a line that goes on in

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cyclestar.llm import toxicity
 from cyclestar.llm.chat import format_conversations, read_turns, unescape
 from cyclestar.llm.languages import identify_languages, learn_languages
-from cyclestar.llm.licences import find_licences, learn_licences
+from cyclestar.llm.licences import find_licences, learn_licences, terms
 from cyclestar.llm.toxicity import learn_toxicity, score_toxicity
 
 #: Invented languages: each has syllables of its own.
@@ -96,6 +96,15 @@ def test_licence_notices(spark):
         (doc, 1, family) for doc, (_, family) in notices.items()}
 
 
+def test_terms_find_the_words_of_a_text_once(spark, capsys):
+    texts = spark.createDataFrame([("The MIT, the MIT",), ("One",), ("",), (None,)], "text string")
+    found = texts.select(terms("text").alias("terms"))
+    assert [row[0] for row in found.collect()] == [["the", "mit", "the mit", "mit the"], ["one"], [], None]
+    capsys.readouterr()
+    found.explain()
+    assert capsys.readouterr().out.count("regexp_extract_all") == 1
+
+
 def test_licences_are_learned_from_every_paragraph(spark):
     texts = ["\n".join(["Use of this software under the tree" if n < 150 else "with one apple in the river"] * 80)
              for n in range(300)]
