@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import json
 import os
+import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from cyclestar.llm.textgrams import chunks, text_buffer
 
@@ -29,6 +32,9 @@ _LETTER = _bytes_in(*(code for code in range(128) if chr(code).isalpha()))
 #: Bytes that begin neither white space nor a special token; 0xC2 and 0xE1 to 0xE3 begin some white
 #: space outside ASCII.
 _TEXT = ~_bytes_in(*range(0x21), *b"<", 0x7F, 0x85, 0xC2, 0xE1, 0xE2, 0xE3)
+#: A piece that starts a new word behind any other piece.
+_APART = re.compile(r"[ \n][!-;=-~]")
+_JOINED_PIECES = 100
 
 
 def tokenizer_json(path: str) -> str:
@@ -53,17 +59,43 @@ class WordEncoder:
         self._cache: dict[str, bytes] = {}
         self._cache_size = cache_size
         self.vocabulary = self._tokenizer.get_vocab_size()
+        self._token_bytes = self._sizes(json.loads(definition))
+
+    def _sizes(self, definition: dict) -> np.ndarray | None:
+        """How many bytes of text each id stands for, if the tokenizer is byte-level, else None."""
+        if definition.get("normalizer") or (definition.get("pre_tokenizer") or {}).get("type") != "ByteLevel":
+            return None
+        sizes = np.zeros(self.vocabulary, np.int64)
+        for token, number in self._tokenizer.get_vocab().items():
+            sizes[number] = len(token)
+        return sizes
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [array("I", encoding.ids).tobytes() for encoding in found]
 
+    def _piece_ids(self, pieces: list[str]) -> dict[str, bytes]:
+        """Each piece's ids. Where they can be told apart afterwards, many pieces are encoded as one text."""
+        apart = [piece for piece in pieces if _APART.match(piece)] if self._token_bytes is not None else []
+        ids = b"".join(self._ids(["".join(apart[at:at + _JOINED_PIECES])
+                                  for at in range(0, len(apart), _JOINED_PIECES)]))
+        ends = np.cumsum(self._token_bytes[np.frombuffer(ids, np.uint32)]) if apart else np.empty(0, np.int64)
+        piece_ends = np.cumsum(pc.binary_length(pa.array(apart, pa.large_string())).to_numpy())
+        cuts = [0, *(4 * np.searchsorted(ends, piece_ends) + 4).tolist()]
+        found = {piece: ids[start:stop] for piece, start, stop in zip(apart, cuts, cuts[1:])}
+        others = [piece for piece in pieces if piece not in found]
+        found.update(zip(others, self._ids(others)))
+        return found
+
     def encode(self, texts: pa.Array) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers; null encodes as empty."""
         raw, rows = text_buffer(texts)
         starts = np.zeros(len(raw) + 1, bool)
-        starts[:-2] = _GAP[raw[:-1]] & _TEXT[raw[1:]]
-        starts[1:-2] |= _LETTER[raw[:-2]] & _STOP[raw[1:-1]]
+        data = raw.tobytes()
+        gap, text, letter, stop = (np.frombuffer(data.translate(table.tobytes()), bool)
+                                   for table in (_GAP, _TEXT, _LETTER, _STOP))
+        starts[:-2] = gap[:-1] & text[1:]
+        starts[1:-2] |= letter[:-2] & stop[1:-1]
         starts[rows[1:] - 1] = False
         starts[rows] = True
         edges = np.flatnonzero(starts)
@@ -71,7 +103,7 @@ class WordEncoder:
                                        [None, pa.py_buffer(edges), pa.py_buffer(raw)]).dictionary_encode()
         distinct, known = pieces.dictionary.to_numpy(zero_copy_only=False).tolist(), self._cache
         new = [piece for piece in distinct if piece not in known]
-        known.update(zip(new, self._ids(new)))
+        known.update(self._piece_ids(new))
         ids = pa.array([known[piece] for piece in distinct], pa.large_binary()).take(pieces.indices)
         for piece in new[:max(0, len(known) - self._cache_size)]:
             del known[piece]

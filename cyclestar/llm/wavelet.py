@@ -43,13 +43,13 @@ class WaveletMatrix:
         planes, counts = [], []
         values = values.astype(np.uint16 if bits <= 16 else np.uint32)
         for level in range(bits):
-            ones = (values >> (bits - 1 - level) & 1).astype(bool)
+            ones = (values & values.dtype.type(1 << (bits - 1 - level))) != 0
             plane = np.packbits(ones)
             blocks = np.add.reduceat(np.bitwise_count(plane), np.arange(0, len(plane), _COUNT_BYTES),
                                      dtype=np.uint32) if len(plane) else np.empty(0, np.uint32)
             planes.append(plane.tobytes())
             counts.append(np.append(np.uint32(0), np.cumsum(blocks, dtype=np.uint32)).tobytes())
-            values = np.concatenate((values[~ones], values[ones]))
+            values = np.concatenate((np.compress(~ones, values), np.compress(ones, values)))
         return planes, counts
 
     def _ones(self, level: int, stop: int) -> int:

@@ -26,3 +26,12 @@ def test_same_ids_as_whole_texts(name):
     for part in (texts, texts[:1], texts[:3], texts[3:5000], []):
         whole = tokenizer.encode_batch([text or "" for text in part], add_special_tokens=False)
         assert encoder.encode(pa.array(part, pa.string())) == [np.array(text.ids, "<u4").tobytes() for text in whole]
+
+
+def test_many_new_words_are_encoded_as_few_texts(monkeypatch):
+    encode = WordEncoder(tokenizer_json(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")))
+    words, seen = " ".join(f"w{n}x" for n in range(1000)), []
+    one_by_one = encode._ids
+    monkeypatch.setattr(encode, "_ids", lambda texts: seen.extend(texts) or one_by_one(texts))
+    assert encode.encode(pa.array([words, None])) == [*one_by_one([words]), b""]
+    assert len(seen) < 20
