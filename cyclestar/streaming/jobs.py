@@ -214,32 +214,45 @@ SPEND_SCHEMA = T.StructType([T.StructField("rider_id", T.LongType()),
                              T.StructField("spend", T.DecimalType(20, 2))])
 
 
-def keyed_rows(spark: SparkSession, root: str, schema: T.StructType, before: int | None = None) -> DataFrame:
-    """The rows of a table written by :func:`_upsert`, one per key, with their ``bucket``.
+def _copies(spark: SparkSession, root: str, before: int | None = None) -> dict[int, str]:
+    """The folder of each bucket's last copy in a table written by :func:`_add_payments`.
 
-    ``before`` leaves out a batch and those after it.
+    Folder names say which it is, so no file is opened. ``before`` leaves out a batch and those after it.
     """
-    stored = _batches(spark, root, T.StructType([*schema.fields, T.StructField("bucket", T.IntegerType())]))
-    stored = stored if before is None else stored.where(F.col("batch_id") < before)
-    current = stored.groupBy("bucket").agg(F.max("batch_id").alias("batch_id"))
-    return stored.join(F.broadcast(current), ["bucket", "batch_id"], "left_semi").drop("batch_id")
+    found = {}
+    for path in publish.matching_paths(spark, f"{root}/batch_id=*/bucket=*"):
+        batch, bucket = (int(name.split("=")[1]) for name in path.split("/")[-2:])
+        if before is None or batch < before:
+            found[bucket] = max(found.get(bucket, (-1, "")), (batch, path))
+    return {bucket: path for bucket, (_, path) in found.items()}
 
 
-def _upsert(updates: DataFrame, batch_id: int, root: str, schema: T.StructType, key: str, buckets: int) -> None:
-    """Put new rows in the place of those with the same key.
+def _totals(spark: SparkSession, folders: list[str]) -> DataFrame:
+    """The totals in some buckets of a table written by :func:`_add_payments`, one row per rider."""
+    return spark.read.schema(SPEND_SCHEMA).parquet(*folders) if folders else spark.createDataFrame([], SPEND_SCHEMA)
 
-    Keys are dealt to ``buckets``. A batch writes each bucket that it changes anew, into its own
-    folder, and the last such copy of a bucket counts, so a retried batch changes nothing.
+
+def _add_payments(payments: DataFrame, batch_id: int, root: str, buckets: int) -> None:
+    """Put totals that include a micro-batch's payments in the place of their riders' earlier ones.
+
+    Riders are dealt to ``buckets``. A batch writes each bucket that it changes anew, into its own
+    folder, and the last such copy of a bucket counts. It adds to the copies of earlier batches
+    only, so a retried batch gives the same totals.
     """
-    spark = updates.sparkSession
-    updates = updates.withColumn("bucket", F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")).persist()
-    changed = [row.bucket for row in updates.select("bucket").distinct().collect()]
+    spark = payments.sparkSession
+    bucket = F.pmod(F.xxhash64("rider_id"), F.lit(buckets)).cast("int").alias("bucket")
+    payments = payments.persist()
+    changed = payments.agg(F.collect_set(bucket)).first()[0]
     if changed:
-        kept = (keyed_rows(spark, root, schema, batch_id).where(F.col("bucket").isin(*changed))
-                .join(updates.select(key), key, "left_anti"))
-        (kept.unionByName(updates).repartition("bucket").write.mode("overwrite").partitionBy("bucket")
-             .parquet(f"{root}/batch_id={batch_id}"))
-    updates.unpersist()
+        before = [path for number, path in _copies(spark, root, batch_id).items() if number in changed]
+        rows = payments.select("rider_id", F.lit(1).cast("long").alias("payments"),
+                               F.col("amount").cast("decimal(20,2)").alias("spend"))
+        rows = rows.unionByName(_totals(spark, before)) if before else rows
+        # Dealt by bucket, all rows of a rider are already together.
+        (rows.select("*", bucket).repartition(len(changed), "bucket").groupBy("bucket", "rider_id")
+             .agg(F.sum("payments").alias("payments"), F.sum("spend").cast("decimal(20,2)").alias("spend"))
+             .write.mode("overwrite").partitionBy("bucket").parquet(f"{root}/batch_id={batch_id}"))
+    payments.unpersist()
 
 
 def rider_spend_totals(spark: SparkSession, payments_folder: str, out_root: str,
@@ -247,20 +260,18 @@ def rider_spend_totals(spark: SparkSession, payments_folder: str, out_root: str,
                        state_partitions: int | None = None) -> DataFrame:
     """Running payments and spend per rider, each payment_id counted once.
 
-    Repeats are dropped by the streaming de-duplication state (payment ids are the key); totals
-    are a streaming aggregate, and each micro-batch puts its changed totals into a table keyed by
-    rider. ``buckets`` should grow with the riders, as a batch rewrites those it touches, and
-    ``state_partitions`` should fit the number of payments to come; the first run fixes it.
+    Repeats are dropped by the streaming de-duplication state (payment ids are the key); each
+    micro-batch adds its new payments to a table of totals keyed by rider. A batch rewrites the
+    ``buckets`` of the table that it touches, each a file of its own, so their number should fit
+    the riders to come and stay the same in later runs. ``state_partitions`` should fit the number
+    of payments to come; the first run fixes it.
     """
     use_utc(spark)
     pays = arrivals(spark, payments_folder, spec.PAYMENTS.schema, files_per_trigger)
     valid = pays.where(F.col("payment_id").isNotNull() & F.col("rider_id").isNotNull()
                        & F.col("amount").isNotNull())
-    totals = (valid.dropDuplicates(["payment_id"]).groupBy("rider_id")
-                   .agg(F.count(F.lit(1)).alias("payments"),
-                        F.sum("amount").cast("decimal(20,2)").alias("spend")))
+    new = valid.dropDuplicates(["payment_id"]).select("rider_id", "amount")
     root = out_root.rstrip("/")
     with _state_in(spark, state_partitions):
-        _drain(totals.writeStream.outputMode("update").foreachBatch(
-            lambda rows, batch: _upsert(rows, batch, root, SPEND_SCHEMA, "rider_id", buckets)), checkpoint)
-    return keyed_rows(spark, root, SPEND_SCHEMA).drop("bucket")
+        _drain(new.writeStream.foreachBatch(lambda rows, batch: _add_payments(rows, batch, root, buckets)), checkpoint)
+    return _totals(spark, list(_copies(spark, root).values()))

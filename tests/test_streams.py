@@ -31,3 +31,27 @@ def test_first_arrival_of_each_trip_stays(spark):
     trip_file(spark, f"{root}/in", 0, ["D", "A", "B"])
     assert arrived() == [*first, ("D", 0, 2)]
     assert arrived() == [*first, ("D", 0, 2)]
+
+
+def test_totals_replace_those_of_the_same_rider(spark, tmp_path):
+    root = str(tmp_path)
+
+    def total(*payments):
+        """Totals after made-up payments (payment_id, amount, rider_id) arrive."""
+        if payments:
+            (spark.createDataFrame(payments, "payment_id long, amount int, rider_id long")
+                  .selectExpr("payment_id", "DATE'2021-01-01' AS date", "CAST(amount AS DECIMAL(10,2)) AS amount", "rider_id")
+                  .coalesce(1).write.mode("append").parquet(f"{root}/in"))
+        found = jobs.rider_spend_totals(spark, f"{root}/in", f"{root}/out", f"{root}/checkpoint",
+                                        files_per_trigger=10, buckets=3, state_partitions=2)
+        return sorted(row[:] for row in found.collect())
+    assert total((1, None, 1)) == []
+    assert total(*[(k, 10, k) for k in range(9)], (0, 10, 0)) == [(k, 1, 10) for k in range(9)]
+    want = [(0, 1, 10), (1, 1, 10), (2, 1, 10), (3, 2, 15), *[(k, 1, 10) for k in range(4, 9)]]
+    assert total((3, 10, 3), (20, 5, 3)) == want
+    assert total() == want
+    assert total((21, 1, 9), (22, 1, 8)) == [*want[:8], (8, 2, 11), (9, 1, 1)]
+    # A stream that stopped before it noted its last batch as done runs that batch again.
+    for name in ("3", ".3.crc"):
+        (tmp_path / "checkpoint" / "commits" / name).unlink()
+    assert total() == [*want[:8], (8, 2, 11), (9, 1, 1)]
